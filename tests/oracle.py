@@ -31,8 +31,8 @@ def _norm_ts(s: pd.Series) -> pd.Series:
 
 
 def _same(a, b, tol) -> bool:
-    none_a = a is None or (isinstance(a, float) and math.isnan(a))
-    none_b = b is None or (isinstance(b, float) and math.isnan(b))
+    none_a = a is None or a is pd.NA or a is pd.NaT or (isinstance(a, float) and math.isnan(a))
+    none_b = b is None or b is pd.NA or b is pd.NaT or (isinstance(b, float) and math.isnan(b))
     if none_a or none_b:
         return none_a and none_b
     if isinstance(a, (list, tuple, np.ndarray)) or isinstance(b, (list, tuple, np.ndarray)):
