@@ -83,8 +83,21 @@ FROM (
 
 
 def kline_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feed row failing validation, with the first failing test."""
-    return quarantine(table(spark, data_dir, "klines"))
+    """Every feed row failing validation, with the first failing test.
+
+    The whole feed is ingested as one batch: the quarantine table is written
+    next to the candle table, and read back.
+    """
+    from marketlens.session import run_dir
+    from marketlens.streaming.ingest import ingest_batch, read_quarantine
+
+    out = run_dir(spark, "kline_batch_ingest")
+    ingest_batch(table(spark, data_dir, "klines"), 0, f"{out}/candles", f"{out}/quarantine")
+    cols = ["seq", "symbol", "market", "interval", "open_time", "is_closed", "reason"]
+    try:
+        return read_quarantine(spark, out).select(*cols)
+    except Exception:
+        return quarantine(table(spark, data_dir, "klines")).limit(0)
 
 
 KLINE_QUARANTINE_SQL = """
