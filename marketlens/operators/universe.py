@@ -63,3 +63,15 @@ def base_asset(klines: DataFrame, instruments: DataFrame) -> DataFrame:
     return (symbols.withColumn("base", any_base())
             .join(catalogue, ["symbol", "market"], "left")
             .select("symbol", "market", "base", "catalogue_base"))
+
+
+def scan_universe(instruments: DataFrame | None, sectors: DataFrame) -> DataFrame:
+    """The pairs a scan visits: watchlist pairs of spot, then of futures, union
+    all (an asset may be in both).  With no readable catalogue (``None``),
+    the fallback list stands in, with sectors attached."""
+    if instruments is None:
+        return with_sector(fallback_universe(sectors), sectors).select("symbol", "market", "base", "sector")
+    pairs = watchlist_pairs(instruments, sectors)
+    spot = pairs.where(F.col("market") == "spot")
+    other = pairs.where(F.col("market") != "spot")
+    return spot.unionByName(other)

@@ -25,16 +25,21 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.symbols import pair_base
 from marketlens.operators.alerts import with_message
-from marketlens.operators.bars import ANALYSE_MIN_BARS, liquidity_gate, recent_candles
+from marketlens.operators.bars import ANALYSE_MIN_BARS, recent_candles
 from marketlens.operators.cooldown import allowed, gate, state_restore
-from marketlens.operators.indicators import feature_rows, indicator_panel, with_native_indicators
-from marketlens.operators.levels import last_levels, near_any
+from marketlens.operators.indicators import feature_rows, indicator_panel
+from marketlens.operators.levels import near_any
 from marketlens.operators.model import score, train_models
 from marketlens.operators.profile import point_of_control
 from marketlens.operators.sentiment import boost, news_sentiment
 from marketlens.operators.signals import entry_side, signal_panel, with_trade_levels
+from marketlens.operators.snapshot import latest_snapshot_frame
 from marketlens.operators.universe import usdt_series, watchlist_pairs, with_sector
-from marketlens.plans.common import bars, lookback_bars, table
+from marketlens.plans.candles import HISTORY_GATE_SQL, LIQUIDITY_GATE_SQL, VOLUME_24H_SQL
+from marketlens.plans.common import bars, table
+from marketlens.plans.indicators import FEATURE_TABLE_SQL, INDICATOR_PANEL_SQL
+from marketlens.plans.levels import LEVELS_ASOF_SQL, NEAR_LEVEL_SQL, POINT_OF_CONTROL_SQL
+from marketlens.sources.klines import CLEAN_BARS_SQL, POSITIONED_BARS_SQL
 from marketlens.plans.model import model_inputs
 from marketlens.schemas import SENT_ALERTS
 from marketlens.sources.klines import clean_bars
@@ -57,25 +62,14 @@ def latest_snapshot_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(*SERIES, "_l.ts", "_l.price", "_l.rsi", "_l.vol_ratio", "feature_ts"))
 
 
-def _latest_levels(frame: DataFrame) -> DataFrame:
-    sup = last_levels(frame, "support").drop("pivots")
-    res = last_levels(frame, "resistance").drop("pivots")
-    return sup.join(res, SERIES)
-
-
 def liquid_pair_snapshot_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """For liquid USDT pairs with enough history: latest price, sector, 24h
     volume, volume ratio, point of control and nearness to levels."""
-    cut = usdt_series(lookback_bars(spark, data_dir))
-    enough = cut.withColumn("_n", F.count("*").over(Window.partitionBy(*SERIES))) \
-        .where(F.col("_n") >= ANALYSE_MIN_BARS).drop("_n")
-    liquid = liquidity_gate(enough).where("liquid").select(*SERIES, "ts", "vol_24h")
-    ratio = (with_native_indicators(enough.select(*SERIES, "ts", "open", "high", "low", "close", "volume"))
-             .groupBy(*SERIES).agg(F.max_by(F.struct("close", "vol_ratio"), "ts").alias("_r")))
-    out = (liquid.join(ratio, SERIES).join(point_of_control(enough), SERIES).join(_latest_levels(enough), SERIES)
-           .withColumn("price", F.col("_r.close")).withColumn("vol_ratio", F.col("_r.vol_ratio"))
-           .withColumn("base", pair_base()))
-    out = with_sector(out, table(spark, data_dir, "asset_sectors"))
+    cut = usdt_series(bars(spark, data_dir))
+    cut = recent_candles(cut, 3000).drop("i", "age")
+    snap = latest_snapshot_frame(cut, min_bars=ANALYSE_MIN_BARS)
+    liquid = snap.where(F.col("vol_24h") >= F.lit(5_000_000.0)).withColumn("base", pair_base())
+    out = with_sector(liquid, table(spark, data_dir, "asset_sectors"))
     return out.select(*SERIES, "ts", "price", "sector", "vol_24h", "vol_ratio", "poc",
                       near_any(F.col("price"), F.col("supports")).alias("near_support"),
                       near_any(F.col("price"), F.col("resistances")).alias("near_resistance"))
@@ -104,6 +98,64 @@ def signal_state(spark: SparkSession, data_dir: str) -> DataFrame:
         "base", "market", "last_price", "last_tp", "last_sl", "last_ts", "side")
 
 
+_BASE = "CASE WHEN strpos(symbol, '/') > 0 THEN split_part(symbol, '/', 1) ELSE left(symbol, length(symbol) - 4) END"
+_USDT = "CASE WHEN market = 'spot' THEN suffix(symbol, '/USDT') ELSE suffix(symbol, 'USDT') END"
+
+LATEST_SNAPSHOT_SQL = f"""
+WITH p AS ({INDICATOR_PANEL_SQL}),
+last AS (SELECT symbol, market, max(ts) AS ts FROM p GROUP BY ALL),
+f AS (SELECT symbol, market, max(ts) AS feature_ts FROM ({FEATURE_TABLE_SQL}) GROUP BY ALL)
+SELECT p.symbol, p.market, p.ts, p.close AS price, p.rsi, p.vol_ratio, f.feature_ts
+FROM p JOIN last USING (symbol, market, ts) LEFT JOIN f USING (symbol, market)
+"""
+
+LIQUID_PAIR_SNAPSHOT_SQL = f"""
+WITH v AS (SELECT symbol, market, ts, vol_ratio FROM ({INDICATOR_PANEL_SQL}))
+SELECT n.symbol, n.market, n.ts, n.price, coalesce(s.sector, 'Other') AS sector, l.vol_24h, v.vol_ratio, p.poc,
+       n.near_support, n.near_resistance
+FROM ({NEAR_LEVEL_SQL}) n
+JOIN ({HISTORY_GATE_SQL}) h USING (symbol, market)
+JOIN (SELECT symbol, market, vol_24h, liquid FROM ({LIQUIDITY_GATE_SQL})) l USING (symbol, market)
+JOIN ({POINT_OF_CONTROL_SQL}) p USING (symbol, market)
+JOIN v ON v.symbol = n.symbol AND v.market = n.market AND v.ts = n.ts
+LEFT JOIN asset_sectors s ON s.base = {_BASE.replace('symbol', 'n.symbol')}
+WHERE h.analysed AND l.liquid AND {_USDT.replace('symbol', 'n.symbol').replace('market', 'n.market')}
+"""
+
+SIGNAL_CANDIDATES_SQL = f"""
+SELECT symbol, market, ts, candidate, price, rsi, vol_ratio FROM (
+  SELECT p.symbol, p.market, p.ts, p.close AS price, p.rsi, p.vol_ratio, q.i, v.vol_24h,
+    CASE WHEN len(list_filter(l.supports, lambda x: abs(p.close - x) / x <= 0.005)) > 0
+              AND p.rsi < 35 AND p.vol_ratio > 1.5 THEN 'LONG'
+         WHEN len(list_filter(l.resistances, lambda x: abs(p.close - x) / x <= 0.005)) > 0
+              AND p.rsi > 70 AND p.vol_ratio > 1.5 THEN 'SHORT' END AS candidate
+  FROM ({INDICATOR_PANEL_SQL}) p
+  JOIN ({POSITIONED_BARS_SQL}) q USING (symbol, market, ts)
+  JOIN ({VOLUME_24H_SQL}) v USING (symbol, market, ts)
+  JOIN ({LEVELS_ASOF_SQL}) l USING (symbol, market, ts))
+WHERE i >= 199 AND vol_24h >= 5000000 AND candidate IS NOT NULL
+"""
+
+COOLDOWN_GATE_SQL = f"""
+WITH b AS (SELECT symbol, market, ts, close AS price, {_BASE} AS base FROM ({CLEAN_BARS_SQL}) WHERE {_USDT}),
+m AS (
+  SELECT b.*, a.sent_at::TIMESTAMP AS last_ts, a.price AS last_price, a.tp AS last_tp, a.sl AS last_sl,
+         row_number() OVER (PARTITION BY b.symbol, b.market, b.ts ORDER BY a.sent_at DESC, a.alert_id DESC) AS rn
+  FROM b JOIN sent_alerts a ON a.base = b.base AND a.market = b.market AND a.sent_at::TIMESTAMP <= b.ts
+)
+SELECT symbol, market, ts, price, last_ts,
+  ts - last_ts > INTERVAL 4 HOUR OR price > last_tp OR price < last_sl
+    OR abs(price - last_price) / last_price >= 0.03 AS allowed
+FROM m WHERE rn = 1
+"""
+
+SIGNAL_STATE_RESTORE_SQL = """
+SELECT base, market, price AS last_price, tp AS last_tp, sl AS last_sl, sent_at::TIMESTAMP AS last_ts, side
+FROM (SELECT *, row_number() OVER (PARTITION BY base, market ORDER BY sent_at DESC, alert_id DESC) AS rn
+      FROM sent_alerts) WHERE rn = 1
+"""
+
+
 # ---------------------------------------------------------------- latest-bar scan
 
 VERDICT_COLUMNS = ["symbol", "market", "base", "sector", "ts", "price", "vol_24h", "liquid", "poc",

@@ -70,3 +70,20 @@ SELECT s.symbol, s.market,
   i.base AS catalogue_base
 FROM s LEFT JOIN instruments i ON i.symbol = s.symbol AND i.market = s.market
 """
+
+
+def scan_universe_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs the scan visits in both markets; the fallback list only when the
+    catalogue cannot be read at all (an empty catalogue is a valid answer)."""
+    from marketlens.operators.universe import scan_universe
+
+    sectors = table(spark, data_dir, "asset_sectors")
+    try:
+        instruments = table(spark, data_dir, "instruments")
+        instruments.limit(1).count()
+    except Exception:
+        instruments = None
+    return scan_universe(instruments, sectors)
+
+
+SCAN_UNIVERSE_SQL = WATCHLIST_SQL
