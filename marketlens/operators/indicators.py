@@ -59,13 +59,12 @@ def utc_hour(ts: str = "ts"):
 
 
 def with_native_indicators(bars: DataFrame, keys: list[str] = SERIES, n: Lengths = DEFAULT) -> DataFrame:
-    """Add cci, mfi, obv, bb_high, bb_low, roc, volume_ma, vol_ratio and hour.
+    """Add mfi, obv, bb_high, bb_low, roc, volume_ma, vol_ratio and hour.
 
     Needs (keys..., ts, high, low, close, volume).  Warm-up rows are NULL;
     frame counts guard against Spark evaluating partial frames.
     """
     w = _w(keys)
-    w_cci = w.rowsBetween(-(n.cci - 1), 0)
     w_bb = w.rowsBetween(-(n.bollinger - 1), 0)
     w_vol = w.rowsBetween(-(n.volume_ma - 1), 0)
     w_mfi = w.rowsBetween(-(n.mfi - 1), 0)
@@ -79,8 +78,7 @@ def with_native_indicators(bars: DataFrame, keys: list[str] = SERIES, n: Lengths
              .withColumn("_vol_ma", F.avg("volume").over(w_vol))
              .withColumn("_bb_m", F.avg("close").over(w_bb))
              .withColumn("_bb_sd", F.stddev_pop("close").over(w_bb))
-             .withColumn("_typ_m", F.avg("_typ").over(w_cci))
-             .withColumn("_typ_win", F.collect_list("_typ").over(w_cci)))
+             )
     flow = F.col("_typ") * F.col("volume")
     step2 = (step1
              .withColumn("_pos", F.when(F.col("_typ") > F.col("_prev_typ"), flow).otherwise(F.lit(0.0)))
@@ -92,14 +90,11 @@ def with_native_indicators(bars: DataFrame, keys: list[str] = SERIES, n: Lengths
              .withColumn("_n", F.sum("_neg").over(w_mfi))
              .withColumn("obv", F.sum("_obv_step").over(run)))
     i = F.col("_i")
-    md = F.aggregate("_typ_win", F.lit(0.0), lambda acc, x: acc + F.abs(x - F.col("_typ_m"))) / F.size("_typ_win")
-    cci = F.when((i >= n.cci - 1) & (md != 0), (F.col("_typ") - F.col("_typ_m")) / (F.lit(0.015) * md))
     pn = F.col("_p") + F.col("_n")
     mfi = F.when((i >= n.mfi - 1) & (pn != 0), F.lit(100.0) * F.col("_p") / pn)
     vol_ma = F.when(i >= n.volume_ma - 1, F.col("_vol_ma"))
     full_bb = i >= n.bollinger - 1
     out = (step3
-           .withColumn("cci", cci)
            .withColumn("mfi", mfi)
            .withColumn("bb_high", F.when(full_bb, F.col("_bb_m") + F.lit(2.0) * F.col("_bb_sd")))
            .withColumn("bb_low", F.when(full_bb, F.col("_bb_m") - F.lit(2.0) * F.col("_bb_sd")))
@@ -110,7 +105,7 @@ def with_native_indicators(bars: DataFrame, keys: list[str] = SERIES, n: Lengths
     return out.drop(*[c for c in out.columns if c.startswith("_")])
 
 
-RECURSIVE = ["rsi", "macd", "ema9", "ema21", "ema50", "atr", "adx"]
+RECURSIVE = ["rsi", "macd", "ema9", "ema21", "ema50", "atr", "adx", "cci"]
 
 
 def _recursive_pass(n: Lengths):
@@ -129,6 +124,7 @@ def _recursive_pass(n: Lengths):
             "ema50": rec.ema(close, e3),
             "atr": rec.atr(high, low, close, n.atr),
             "adx": rec.adx(high, low, close, n.adx),
+            "cci": rec.cci(high, low, close, n.cci),
         }
         for name, values in cols.items():
             pdf[name] = pd.Series(values, dtype="float64")
@@ -138,7 +134,10 @@ def _recursive_pass(n: Lengths):
 
 
 def with_recursive_indicators(bars: DataFrame, keys: list[str] = SERIES, n: Lengths = DEFAULT) -> DataFrame:
-    """Add rsi, macd, ema9, ema21, ema50, atr and adx in one pass per series.
+    """Add rsi, macd, ema9, ema21, ema50, atr, adx and cci in one pass per series.
+
+    CCI is here too: its mean absolute deviation needs every value of its
+    frame, which a vectorised sliding window computes in one step.
 
     NaN from the pandas side arrives as NULL, so warm-up rows are NULL.
     """

@@ -118,5 +118,21 @@ def adx(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 14) -> np
     return out
 
 
+def cci(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 20) -> np.ndarray:
+    """Commodity channel index: (typ - mean) / (0.015 * mean absolute
+    deviation) over the last n bars; NaN before bar n - 1 or on a flat frame."""
+    typ = (high + low + close) / 3.0
+    out = np.full(len(typ), np.nan)
+    if len(typ) < n:
+        return out
+    win = np.lib.stride_tricks.sliding_window_view(typ, n)
+    mean = win.sum(axis=1) / n
+    md = np.abs(win - mean[:, None]).sum(axis=1) / n
+    with np.errstate(divide="ignore", invalid="ignore"):
+        val = (typ[n - 1:] - mean) / (0.015 * md)
+    out[n - 1:] = np.where(md != 0, val, np.nan)
+    return out
+
+
 def nan_to_none(values: np.ndarray) -> list:
     return [None if (v is None or (isinstance(v, float) and math.isnan(v))) else float(v) for v in values]

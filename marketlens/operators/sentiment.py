@@ -36,30 +36,55 @@ def news_sentiment(news: DataFrame) -> DataFrame:
     return latest_sentiment(scored_responses(news))
 
 
+def _day(col: str):
+    """Whole UTC days since the epoch, independent of the session time zone."""
+    return F.floor(F.unix_micros(F.col(col)) / F.lit(86_400_000_000)).cast("long")
+
+
 def sentiment_asof(bars: DataFrame, news: DataFrame, bar_minutes: int = BAR_MINUTES) -> DataFrame:
     """For every bar (with ``base``), the sentiment known when the bar closed.
 
-    Bars and scored responses are merged on one time line per base; a bar
-    at ts sees responses fetched up to ts + bar length.  At equal times a
-    response sorts before the bar, and equal-time responses by id, so a
-    running ``last`` picks the right one.  No response: id NULL, 0.0.
+    A bar at ts sees the latest response fetched up to ts + bar length
+    (greatest fetched_at, then id); none gives id NULL and 0.0.
+
+    Bars and scored responses are merged on one time line per (base, day):
+    at equal times a response sorts before the bar and equal-time responses
+    by id, so a running ``last`` finds the answer within the day.  The last
+    response of each earlier day comes from a small per-(base, day) table
+    carried forward by a running ``last``.  Splitting by day keeps a heavily
+    polled asset from landing in one task.
     """
     scored = scored_responses(news)
     horizon = F.col("ts") + F.expr(f"INTERVAL {bar_minutes} MINUTES")
-    bar_rows = bars.select("base", "symbol", "market", "ts", horizon.alias("_t"), F.lit(1).alias("_kind"),
-                           F.lit(None).cast("long").alias("_rid"), F.lit(None).cast("double").alias("_s"))
+    bar_rows = (bars.select("base", "symbol", "market", "ts", horizon.alias("_t"))
+                .withColumn("_kind", F.lit(1)).withColumn("_rid", F.lit(None).cast("long"))
+                .withColumn("_s", F.lit(None).cast("double")))
     resp_rows = scored.select("base", F.lit(None).cast("string").alias("symbol"),
                               F.lit(None).cast("string").alias("market"),
                               F.lit(None).cast("timestamp").alias("ts"), F.col("fetched_at").alias("_t"),
                               F.lit(0).alias("_kind"), F.col("response_id").alias("_rid"),
                               F.col("sentiment").alias("_s"))
-    w = (Window.partitionBy("base").orderBy("_t", "_kind", "_rid")
-         .rowsBetween(Window.unboundedPreceding, 0))
+    merged = bar_rows.unionByName(resp_rows).withColumn("_day", _day("_t"))
+    within_day = (Window.partitionBy("base", "_day").orderBy("_t", "_kind", "_rid")
+                  .rowsBetween(Window.unboundedPreceding, 0))
     known = F.last(F.when(F.col("_kind") == 0, F.struct(F.col("_rid").alias("rid"), F.col("_s").alias("s"))),
-                   ignorenulls=True).over(w)
-    merged = bar_rows.unionByName(resp_rows).withColumn("_known", known).where(F.col("_kind") == 1)
-    return merged.select("symbol", "market", "base", "ts", F.col("_known.rid").alias("response_id"),
-                         F.coalesce(F.col("_known.s"), F.lit(0.0)).alias("sentiment"))
+                   ignorenulls=True).over(within_day)
+    bars_known = merged.withColumn("_known", known).where(F.col("_kind") == 1)
+    # last response of each (base, day), then for each day the last of any earlier day
+    day_last = (resp_rows.withColumn("_day", _day("_t")).groupBy("base", "_day")
+                .agg(F.max_by(F.struct(F.col("_rid").alias("rid"), F.col("_s").alias("s")),
+                              F.struct("_t", "_rid")).alias("_dl")))
+    bar_days = (bars_known.select("base", "_day").distinct().withColumn("_order", F.lit(0))
+                .withColumn("_dl", F.lit(None).cast(day_last.schema["_dl"].dataType)))
+    # within a day the bar-day row sorts first, so it only sees earlier days
+    days = bar_days.unionByName(day_last.withColumn("_order", F.lit(1)))
+    earlier = Window.partitionBy("base").orderBy("_day", "_order").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (days.withColumn("_before", F.last("_dl", ignorenulls=True).over(earlier))
+               .where(F.col("_order") == 0).select("base", "_day", "_before"))
+    out = bars_known.join(carried, ["base", "_day"], "left")
+    best = F.coalesce(F.col("_known"), F.col("_before"))
+    return out.select("symbol", "market", "base", "ts", best["rid"].alias("response_id"),
+                      F.coalesce(best["s"], F.lit(0.0)).alias("sentiment"))
 
 
 def boost(proba: Column, sentiment: Column) -> Column:

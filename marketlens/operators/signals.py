@@ -41,12 +41,15 @@ def gates(min_bars: int = ANALYSE_MIN_BARS, min_volume: float = MIN_DAY_VOLUME)
 def entry_side(confidence: Column | None = None) -> Column:
     """'LONG', 'SHORT' or NULL by the entry rules; NULL inputs fail a test.
     Without ``confidence`` the confidence test is left out."""
+    # cheap comparisons first: the level test only runs where they hold
     surge = F.col("vol_ratio") > F.lit(SURGE)
-    long_ = F.col("near_support") & (F.col("rsi") < F.lit(RSI_LOW)) & surge
-    short = F.col("near_resistance") & (F.col("rsi") > F.lit(RSI_HIGH)) & surge
+    long_ = (F.col("rsi") < F.lit(RSI_LOW)) & surge
+    short = (F.col("rsi") > F.lit(RSI_HIGH)) & surge
     if confidence is not None:
         sure = confidence > F.lit(CONFIDENCE)
         long_, short = sure & long_, sure & short
+    long_ = long_ & F.col("near_support")
+    short = short & F.col("near_resistance")
     return (F.when(F.coalesce(long_, F.lit(False)), F.lit("LONG"))
             .when(F.coalesce(short, F.lit(False)), F.lit("SHORT")))
 

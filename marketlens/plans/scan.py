@@ -30,7 +30,6 @@ from marketlens.operators.cooldown import allowed, gate, state_restore
 from marketlens.operators.indicators import feature_rows, indicator_panel
 from marketlens.operators.levels import near_any
 from marketlens.operators.model import score, train_models
-from marketlens.operators.profile import point_of_control
 from marketlens.operators.sentiment import boost, news_sentiment
 from marketlens.operators.signals import entry_side, signal_panel, with_trade_levels
 from marketlens.operators.snapshot import latest_snapshot_frame
@@ -43,7 +42,7 @@ from marketlens.sources.klines import CLEAN_BARS_SQL, POSITIONED_BARS_SQL
 from marketlens.plans.model import model_inputs
 from marketlens.schemas import SENT_ALERTS
 from marketlens.sources.klines import clean_bars
-from marketlens.session import run_dir, work_dir
+from marketlens.session import materialize, work_dir
 from marketlens.sinks.tables import write_partition
 
 SERIES = ["symbol", "market"]
@@ -177,30 +176,30 @@ def scan_bars(clean: DataFrame, instruments: DataFrame, sectors: DataFrame, news
     ``clean`` holds clean bars (symbol, market, ts, OHLCV); ``alerts`` the
     alerts sent so far (sent_alerts columns).  The model is fitted only for
     series that pass the liquidity and cooldown gates.  The lookback feeds
-    several branches, so it is checkpointed once.
+    several branches, so it is written once to the work folder.
     """
     universe = watchlist_pairs(instruments, sectors)
     watched = clean.join(universe.select(*SERIES), SERIES, "left_semi")
     cut = recent_candles(watched, lookback)
     enough = (cut.withColumn("_n", F.count("*").over(Window.partitionBy(*SERIES)))
               .where(F.col("_n") >= ANALYSE_MIN_BARS).drop("_n", "i", "age"))
-    panel = signal_panel(enough).checkpoint()
-    latest = (panel.withColumn("_age", F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.col("ts").desc())))
-              .where(F.col("_age") == 1).drop("_age"))
+    # the panel feeds the snapshot, the training rows and the rows to score
+    panel = materialize(indicator_panel(enough), "scan_panel")
+    snap = latest_snapshot_frame(panel, carry=("rsi",))
     state = state_restore(alerts)
     mood = news_sentiment(news).select("base", "sentiment")
-    verdict = (latest.join(universe, SERIES)
-               .join(point_of_control(enough), SERIES)
+    verdict = (snap.join(universe, SERIES)
                .join(state.select(*KEY, "last_price", "last_tp", "last_sl", "last_ts"), KEY, "left")
                .join(mood, "base", "left")
                .withColumn("sentiment", F.coalesce("sentiment", F.lit(0.0)))
                .withColumn("liquid", F.col("vol_24h") >= F.lit(5_000_000.0))
-               .withColumn("allowed", allowed()))
+               .withColumn("allowed", allowed())
+               .withColumn("near_support", near_any(F.col("price"), F.col("supports")))
+               .withColumn("near_resistance", near_any(F.col("price"), F.col("resistances"))))
+    verdict = materialize(verdict, "scan_verdicts")
+    # cheap gates first: only liquid series out of cooldown get a model
     gated = verdict.where(F.col("liquid") & F.col("allowed")).select(*SERIES)
-    features = feature_rows(panel.select(*SERIES, "ts", "open", "high", "low", "close", "volume", "rsi", "macd",
-                                         "ema9", "ema21", "ema50", "cci", "adx", "mfi", "obv", "bb_high", "bb_low",
-                                         "atr", "roc", "volume_ma", "vol_ratio", "hour")).join(gated, SERIES,
-                                                                                             "left_semi")
+    features = feature_rows(panel).join(gated, SERIES, "left_semi")
     inputs = model_inputs(features)
     models = train_models(inputs)
     scored = score(inputs.where(F.col("role") == "score").select(*SERIES, "scaled"), models) \
@@ -265,7 +264,7 @@ def run_scan(spark: SparkSession, data_dir: str, alert_table: str, scan_id: int,
     if symbol is not None:
         pair = (F.col("symbol") == symbol) & (F.col("market") == market)
         klines, instruments = klines.where(pair), instruments.where(pair)
-    verdicts = scan(klines, instruments, sectors, news, sent).checkpoint()
+    verdicts = materialize(scan(klines, instruments, sectors, news, sent), "scan_run")
     write_partition(alerts_from_verdicts(verdicts, scan_id), alert_table, "scan_id")
     return verdicts
 

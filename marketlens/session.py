@@ -56,3 +56,18 @@ def run_dir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{work_dir(spark)}/marketlens/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(frame, name: str):
+    """Write ``frame`` once as a table under the shared work folder and
+    return it read back.
+
+    Used where a result feeds several branches or a long lineage should be
+    cut: the plan runs exactly once (``checkpoint()`` would run it twice,
+    once to count and once to write), and the written table survives the
+    loss of any executor.
+    """
+    spark = frame.sparkSession
+    path = run_dir(spark, name)
+    frame.write.parquet(path)
+    return spark.read.parquet(path)

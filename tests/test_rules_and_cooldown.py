@@ -148,3 +148,23 @@ def test_cooldown_boundaries(spark):
     g = gate(bars, alerts).orderBy("ts").collect()
     assert len(g) == 3 and all(r.last_ts == T0 for r in g)
     assert [r.allowed for r in g] == [False, False, False]
+
+
+def test_price_bin_counts_edges_exactly(spark, sf001):
+    """The closed-form bin equals counting the inner edges below the close."""
+    from marketlens.operators.profile import price_bin
+    from marketlens.plans.common import lookback_bars
+    from pyspark.sql import Window
+
+    whole = Window.partitionBy("symbol", "market")
+    b = (lookback_bars(spark, sf001).withColumn("lo", F.min("low").over(whole))
+         .withColumn("hi", F.max("high").over(whole)).withColumn("step", (F.col("hi") - F.col("lo")) / F.lit(49.0))
+         .where("lo <> hi AND close >= lo AND close <= hi"))
+    rows = b.select("lo", "step", "close", price_bin(F.col("close"), F.col("lo"), F.col("step")).alias("b")).collect()
+    assert len(rows) > 1000
+    for r in rows:
+        assert r.b == sum(1 for j in range(1, 49) if r.lo + float(j) * r.step < r.close)
+    # closes sitting exactly on an edge fall in the bin below it
+    edges = spark.createDataFrame([(10.0, 1.0, 10.0 + k * 1.0) for k in range(0, 50)], "lo double, step double, close double")
+    got = [r[0] for r in edges.select(price_bin(F.col("close"), F.col("lo"), F.col("step"))).collect()]
+    assert got == [0] + list(range(0, 48)) + [48]
