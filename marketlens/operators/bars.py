@@ -16,6 +16,20 @@ DAY_BARS = 96
 MIN_DAY_VOLUME = 5_000_000.0
 
 
+def by_series(frame: DataFrame, keys: list[str] = SERIES) -> DataFrame:
+    """Hash-partition ``frame`` by series into ``spark.sql.shuffle.partitions``
+    parts.
+
+    This is the one exchange a chain of series windows and grouped pandas
+    passes needs; every later operator keyed by the series reuses it.  The
+    count is explicit on purpose: adaptive execution would otherwise merge
+    the few bytes per series into a handful of partitions and leave the
+    CPU-heavy per-series work (recursions, model fits) to a few tasks.
+    """
+    n = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(n, *keys)
+
+
 def by_time(keys: list[str] = SERIES) -> Window:
     return Window.partitionBy(*keys).orderBy("ts")
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators import recursions as rec
+from marketlens.operators.bars import by_series
 from marketlens.schemas import INDICATORS
 
 SERIES = ["symbol", "market"]
@@ -147,9 +148,13 @@ def with_recursive_indicators(bars: DataFrame, keys: list[str] = SERIES, n: Leng
                       *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in RECURSIVE])
 
 
-def indicator_panel(bars: DataFrame, keys: list[str] = SERIES, n: Lengths = DEFAULT) -> DataFrame:
-    """Every indicator and the hour, side by side at every bar."""
+def indicator_panel(bars: DataFrame, keys: list[str] = SERIES, n: Lengths = DEFAULT,
+                    partitioned: bool = False) -> DataFrame:
+    """Every indicator and the hour, side by side at every bar.
+
+    ``partitioned`` says ``bars`` already went through ``by_series``."""
     base = bars.select(*keys, "ts", "open", "high", "low", "close", "volume")
+    base = base if partitioned else by_series(base, keys)
     panel = with_recursive_indicators(with_native_indicators(base, keys, n), keys, n)
     return panel.select(*keys, "ts", "open", "high", "low", "close", "volume", *INDICATORS, "hour")
 

@@ -42,8 +42,12 @@ def last_levels(bars: DataFrame, kind: str, keep: int = KEEP, keys: list[str] =
     """
     flag, value, out = (("is_support", "low", "supports") if kind == "support"
                         else ("is_resistance", "high", "resistances"))
-    to_end = _w(keys).rowsBetween(0, Window.unboundedFollowing)
-    flagged = with_pivots(bars, keys).withColumn("_rank", F.sum(F.col(flag).cast("int")).over(to_end))
+    run = _w(keys).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*keys)
+    hit = F.col(flag).cast("int")
+    # rank from the end = pivots in all - pivots before; a frame reaching to
+    # the partition end would be re-aggregated for every row
+    flagged = with_pivots(bars, keys).withColumn("_rank", F.sum(hit).over(whole) - F.sum(hit).over(run) + hit)
     kept = F.when(F.col(flag) & (F.col("_rank") <= keep), F.struct("ts", F.col(value).alias("level")))
     agg = flagged.groupBy(*keys).agg(F.sort_array(F.collect_list(kept)).alias("_levels"),
                                      F.sum(F.col(flag).cast("long")).alias("pivots"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.bars import ANALYSE_MIN_BARS, MIN_DAY_VOLUME, with_position, with_volume_24h
+from marketlens.operators.bars import ANALYSE_MIN_BARS, MIN_DAY_VOLUME, by_series, with_position, with_volume_24h
 from marketlens.operators.indicators import with_native_indicators, with_recursive_indicators
 from marketlens.operators.levels import levels_asof, near_any
 
@@ -25,7 +25,7 @@ STOP_PERCENT = 10
 def signal_panel(bars: DataFrame, keys: list[str] = SERIES) -> DataFrame:
     """Bars with i, vol_24h, every indicator, levels known at the bar and the
     near-level flags.  All native windows run before the one grouped pass."""
-    base = bars.select(*keys, "ts", "open", "high", "low", "close", "volume")
+    base = by_series(bars.select(*keys, "ts", "open", "high", "low", "close", "volume"), keys)
     native = levels_asof(with_volume_24h(with_native_indicators(base, keys), keys=keys), keys=keys)
     full = with_recursive_indicators(with_position(native, keys), keys)
     return (full.withColumn("price", F.col("close"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators.bars import recent_candles
+from marketlens.operators.bars import by_series, recent_candles
 from marketlens.sources.klines import clean_bars
 from marketlens.sources.tables import read_table
 
@@ -15,8 +15,9 @@ def bars(spark: SparkSession, data_dir: str, interval: str = "15m") -> DataFrame
 
 
 def lookback_bars(spark: SparkSession, data_dir: str, n: int = 3000) -> DataFrame:
-    """Clean bars cut to each series' latest ``n``, with i and age."""
-    return recent_candles(bars(spark, data_dir), n)
+    """Clean bars cut to each series' latest ``n``, with i and age,
+    hash-partitioned by series for the windows that follow."""
+    return recent_candles(by_series(bars(spark, data_dir)), n)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.symbols import pair_base
 from marketlens.operators.alerts import with_message
-from marketlens.operators.bars import ANALYSE_MIN_BARS, recent_candles
+from marketlens.operators.bars import ANALYSE_MIN_BARS, by_series, recent_candles
 from marketlens.operators.cooldown import allowed, gate, state_restore
 from marketlens.operators.indicators import feature_rows, indicator_panel
 from marketlens.operators.levels import near_any
@@ -64,9 +64,8 @@ def latest_snapshot_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def liquid_pair_snapshot_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """For liquid USDT pairs with enough history: latest price, sector, 24h
     volume, volume ratio, point of control and nearness to levels."""
-    cut = usdt_series(bars(spark, data_dir))
-    cut = recent_candles(cut, 3000).drop("i", "age")
-    snap = latest_snapshot_frame(cut, min_bars=ANALYSE_MIN_BARS)
+    cut = recent_candles(by_series(usdt_series(bars(spark, data_dir))), 3000).drop("i", "age")
+    snap = latest_snapshot_frame(cut, min_bars=ANALYSE_MIN_BARS, partitioned=True)
     liquid = snap.where(F.col("vol_24h") >= F.lit(5_000_000.0)).withColumn("base", pair_base())
     out = with_sector(liquid, table(spark, data_dir, "asset_sectors"))
     return out.select(*SERIES, "ts", "price", "sector", "vol_24h", "vol_ratio", "poc",
@@ -179,12 +178,12 @@ def scan_bars(clean: DataFrame, instruments: DataFrame, sectors: DataFrame, news
     several branches, so it is written once to the work folder.
     """
     universe = watchlist_pairs(instruments, sectors)
-    watched = clean.join(universe.select(*SERIES), SERIES, "left_semi")
+    watched = by_series(clean.join(universe.select(*SERIES), SERIES, "left_semi"))
     cut = recent_candles(watched, lookback)
     enough = (cut.withColumn("_n", F.count("*").over(Window.partitionBy(*SERIES)))
               .where(F.col("_n") >= ANALYSE_MIN_BARS).drop("_n", "i", "age"))
     # the panel feeds the snapshot, the training rows and the rows to score
-    panel = materialize(indicator_panel(enough), "scan_panel")
+    panel = materialize(indicator_panel(enough, partitioned=True), "scan_panel")
     snap = latest_snapshot_frame(panel, carry=("rsi",))
     state = state_restore(alerts)
     mood = news_sentiment(news).select("base", "sentiment")
