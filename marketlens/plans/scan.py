@@ -18,7 +18,6 @@ cooldown state, so a restarted scan remembers every earlier alert.
 from __future__ import annotations
 
 import argparse
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,12 +37,11 @@ from marketlens.plans.candles import HISTORY_GATE_SQL, LIQUIDITY_GATE_SQL, VOLUM
 from marketlens.plans.common import bars, table
 from marketlens.plans.indicators import FEATURE_TABLE_SQL, INDICATOR_PANEL_SQL
 from marketlens.plans.levels import LEVELS_ASOF_SQL, NEAR_LEVEL_SQL, POINT_OF_CONTROL_SQL
-from marketlens.sources.klines import CLEAN_BARS_SQL, POSITIONED_BARS_SQL
 from marketlens.plans.model import model_inputs
-from marketlens.schemas import SENT_ALERTS
-from marketlens.sources.klines import clean_bars
-from marketlens.session import materialize, work_dir
-from marketlens.sinks.tables import write_partition
+from marketlens.schemas import ALERT_TABLE, SENT_ALERTS
+from marketlens.session import materialize, run_dir, work_dir
+from marketlens.sinks.tables import exists, write_partition
+from marketlens.sources.klines import CLEAN_BARS_SQL, POSITIONED_BARS_SQL, clean_bars
 
 SERIES = ["symbol", "market"]
 KEY = ["base", "market"]
@@ -222,23 +220,19 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def market_scan_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scan over the whole universe from the stored tables, with the
-    cooldown state restored from the alerts already sent."""
-    work_dir(spark)
-    return scan(*_inputs(spark, data_dir))
+    """One scheduled scan over the whole universe from the stored tables:
+    cooldown state restored from the alerts already sent, sent alerts
+    appended to a fresh alert table in the work folder, verdicts returned."""
+    return run_scan(spark, data_dir, run_dir(spark, "alert_table"), scan_id=0)
 
 
-def pair_analysis_verdict(spark: SparkSession, data_dir: str, symbol: str, market: str) -> DataFrame:
+def pair_analysis_verdict(spark: SparkSession, data_dir: str, symbol: str, market: str,
+                          alert_table: str | None = None, scan_id: int = 0) -> DataFrame:
     """The scan's verdict for one pair alone: every input is cut to that pair
     (its symbol, its base) before anything else, so other pairs' data cannot
-    change the result and the filters reach the Parquet scans."""
-    work_dir(spark)
-    klines, instruments, sectors, news, alerts = _inputs(spark, data_dir)
-    pair = (F.col("symbol") == symbol) & (F.col("market") == market)
-    base = symbol.split("/")[0] if "/" in symbol else (symbol[:-4] if symbol.endswith("USDT") else symbol)
-    return scan(klines.where(pair), instruments.where(pair), sectors.where(F.col("base") == base),
-                news.where(F.col("base") == base),
-                alerts.where((F.col("base") == base) & (F.col("market") == market)))
+    change the result and the filters reach the Parquet scans.  A sent alert
+    is appended to ``alert_table`` (a fresh one when not given)."""
+    return run_scan(spark, data_dir, alert_table or run_dir(spark, "alert_table"), scan_id, symbol, market)
 
 
 def alerts_from_verdicts(verdicts: DataFrame, scan_id: int) -> DataFrame:
@@ -249,20 +243,31 @@ def alerts_from_verdicts(verdicts: DataFrame, scan_id: int) -> DataFrame:
                        "price", "tp", "sl", "message", F.lit(scan_id).cast("long").alias("scan_id"))
 
 
+def _pair_base(symbol: str) -> str:
+    if "/" in symbol:
+        return symbol.split("/")[0]
+    return symbol[:-4] if symbol.endswith("USDT") else symbol
+
+
 def run_scan(spark: SparkSession, data_dir: str, alert_table: str, scan_id: int,
              symbol: str | None = None, market: str | None = None) -> DataFrame:
     """A scheduled scan: verdicts against the stored alerts plus every alert
-    this job sent before; the sent alerts are written under ``scan_id``.
-    Only sent alerts enter the state, so suppressed ones change nothing."""
+    this job sent before; the sent alerts are written under ``scan_id`` (a
+    retried scan replaces its own partition).  Only sent alerts enter the
+    state, so suppressed ones change nothing.  With ``symbol`` and
+    ``market`` only that pair is analysed, from inputs cut to it."""
     work_dir(spark)
     klines, instruments, sectors, news, sent = _inputs(spark, data_dir)
-    if os.path.exists(alert_table):
-        earlier = (spark.read.parquet(alert_table).where(F.col("scan_id") != scan_id)
+    if exists(spark, alert_table):
+        earlier = (spark.read.schema(ALERT_TABLE).parquet(alert_table).where(F.col("scan_id") != scan_id)
                    .select(*[f.name for f in SENT_ALERTS.fields]))
         sent = sent.unionByName(earlier)
     if symbol is not None:
         pair = (F.col("symbol") == symbol) & (F.col("market") == market)
+        base = _pair_base(symbol)
         klines, instruments = klines.where(pair), instruments.where(pair)
+        sectors, news = sectors.where(F.col("base") == base), news.where(F.col("base") == base)
+        sent = sent.where((F.col("base") == base) & (F.col("market") == market))
     verdicts = materialize(scan(klines, instruments, sectors, news, sent), "scan_run")
     write_partition(alerts_from_verdicts(verdicts, scan_id), alert_table, "scan_id")
     return verdicts

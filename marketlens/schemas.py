@@ -66,6 +66,10 @@ SENT_ALERTS = T.StructType([
     T.StructField("message", T.StringType()),
 ])
 
+# The alert table a scan appends to: the stored-alert columns plus the scan
+# (or micro-batch) that sent the alert, which is also its partition.
+ALERT_TABLE = T.StructType(list(SENT_ALERTS.fields) + [T.StructField("scan_id", T.LongType())])
+
 TABLES = {
     "klines": KLINES,
     "kline_pages": KLINE_PAGES,

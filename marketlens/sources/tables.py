@@ -21,6 +21,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def _kind(spark: SparkSession, path: str) -> str | None:
+    """'file', 'dir' or None, on whatever filesystem the cluster uses."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return None
+    return "dir" if fs.getFileStatus(jpath).isDirectory() else "file"
+
+
 def read_stream(spark: SparkSession, source: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a stream of the files that land in ``source``.
@@ -29,14 +38,13 @@ def read_stream(spark: SparkSession, source: str, name: str,
     data folder holding ``<name>.parquet``; in the latter case only that
     file (or the files of that dataset) is picked up.
     """
-    import os
-
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     single = table_path(source, name)
-    if os.path.isfile(single):
+    kind = _kind(spark, single)
+    if kind == "file":
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source)
-    if os.path.isdir(single):
+    if kind == "dir":
         return reader.parquet(single)
     return reader.parquet(source)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.sinks.tables import upsert, write_partition
+from marketlens.schemas import NEWS_PULLS
+from marketlens.sinks.tables import read_or_empty, upsert, write_partition
 from marketlens.sources.news import posts, unusable
 from marketlens.sources.tables import read_stream
 from marketlens.streaming.runner import drain, start
@@ -38,7 +39,8 @@ def start_news_ingest(spark: SparkSession, source: str, out_dir: str, trigger: d
 
 
 def read_posts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/posts").select(*POST_COLUMNS)
+    empty = posts(spark.createDataFrame([], NEWS_PULLS), first=None).select(*POST_COLUMNS)
+    return read_or_empty(spark, f"{out_dir}/posts", empty)
 
 
 def news_ingest(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None):

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from marketlens.operators.booster import BoostParams, fit, log_loss, predict_margin, sigmoid
 from marketlens.operators.model import score, train_models
