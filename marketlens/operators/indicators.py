@@ -1,12 +1,13 @@
 """Technical indicators at every bar of every series.
 
-Row-frame indicators (CCI, MFI, OBV, Bollinger bands, rate of change,
-volume average and ratio) are Spark window expressions, evaluated
-JVM-side in one window operator per frame shape.  The recursive ones (RSI,
-MACD, EMAs, ATR, ADX) need an exponential recursion Spark lacks and run in
-one grouped pandas pass per series.  The native windows come first: the
-grouped pass then reuses their partitioning and ordering, so the whole
-panel costs a single exchange on the series key.
+Row-frame indicators (MFI, OBV, Bollinger bands, rate of change, volume
+average and ratio) are Spark window expressions, evaluated JVM-side in one
+window operator per frame shape.  The recursive ones (RSI, MACD, EMAs,
+ATR, ADX) need an exponential recursion Spark lacks, and CCI needs every
+value of its frame for the mean deviation; they run in one grouped pandas
+pass per series.  The native windows come first: the grouped pass then
+reuses their partitioning and ordering, so the whole panel costs a single
+exchange on the series key.
 
 A series after de-duplication holds one row per bar, so a group is bounded
 by the covered time span (a year of 15-minute bars is 35,040 rows), not by

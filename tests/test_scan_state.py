@@ -27,3 +27,19 @@ def test_earlier_alert_blocks_and_retry_replaces(spark, sf001, scratch):
     rows = spark.read.parquet(table)
     assert rows.where("scan_id = 1").count() == 1
     assert rows.where("scan_id = 2").count() == len(second[second.side.notna()])
+
+
+def test_streamed_scan_equals_batch_scan(spark, sf001):
+    """Draining the stored feed through the continuous scan gives the batch verdicts."""
+    from marketlens.plans.scan import VERDICT_COLUMNS, market_scan_verdicts
+    from marketlens.plans.streams import stream_scan
+
+    batch = market_scan_verdicts(spark, sf001).toPandas().sort_values(["symbol", "market"]).reset_index(drop=True)
+    streamed = (stream_scan(spark, sf001).toPandas()[VERDICT_COLUMNS]
+                .sort_values(["symbol", "market"]).reset_index(drop=True))
+    assert len(batch) == len(streamed) > 0
+    for c in VERDICT_COLUMNS:
+        for a, b in zip(batch[c].tolist(), streamed[c].tolist()):
+            same = (a == b) or (a is None and b is None) or (a != a and b != b) or (
+                isinstance(a, float) and isinstance(b, float) and abs(a - b) <= 1e-9 * max(1.0, abs(b)))
+            assert same, (c, a, b)
