@@ -1,4 +1,4 @@
-"""Candle and indicator jobs against their DuckDB statements at sf0.01."""
+"""Candle and indicator jobs against their DuckDB statements (sf0.01 and the odd tables)."""
 
 import pytest
 
@@ -18,11 +18,14 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return connect(sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def where(request, data_root):
+    import os
+    path = os.path.join(data_root, request.param)
+    return path, connect(path)
 
 
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, sf001, con, job, sql, key):
-    assert_matches(job(spark, sf001), con, sql, key)
+def test_job_matches_sql(spark, where, job, sql, key):
+    path, con = where
+    assert_matches(job(spark, path), con, sql, key)
