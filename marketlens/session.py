@@ -58,6 +58,21 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/marketlens/{name}/{uuid.uuid4().hex}"
 
 
+def stage(frame, name: str):
+    """Like ``materialize``, also returning the folder, so that a caller that
+    made it only for one step can remove it with ``unstage`` afterwards."""
+    spark = frame.sparkSession
+    path = run_dir(spark, name)
+    frame.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def unstage(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``stage`` made in this run, once nothing reads it."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def materialize(frame, name: str):
     """Write ``frame`` once as a table under the shared work folder and
     return it read back.
