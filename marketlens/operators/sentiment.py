@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.time import epoch_day
 from marketlens.sources.news import scored_responses
 
 STRONG = 0.3
@@ -36,11 +37,6 @@ def news_sentiment(news: DataFrame) -> DataFrame:
     return latest_sentiment(scored_responses(news))
 
 
-def _day(col: str):
-    """Whole UTC days since the epoch, independent of the session time zone."""
-    return F.floor(F.unix_micros(F.col(col)) / F.lit(86_400_000_000)).cast("long")
-
-
 def sentiment_asof(bars: DataFrame, news: DataFrame, bar_minutes: int = BAR_MINUTES) -> DataFrame:
     """For every bar (with ``base``), the sentiment known when the bar closed.
 
@@ -64,14 +60,14 @@ def sentiment_asof(bars: DataFrame, news: DataFrame, bar_minutes: int = BAR_MINU
                               F.lit(None).cast("timestamp").alias("ts"), F.col("fetched_at").alias("_t"),
                               F.lit(0).alias("_kind"), F.col("response_id").alias("_rid"),
                               F.col("sentiment").alias("_s"))
-    merged = bar_rows.unionByName(resp_rows).withColumn("_day", _day("_t"))
+    merged = bar_rows.unionByName(resp_rows).withColumn("_day", epoch_day("_t"))
     within_day = (Window.partitionBy("base", "_day").orderBy("_t", "_kind", "_rid")
                   .rowsBetween(Window.unboundedPreceding, 0))
     known = F.last(F.when(F.col("_kind") == 0, F.struct(F.col("_rid").alias("rid"), F.col("_s").alias("s"))),
                    ignorenulls=True).over(within_day)
     bars_known = merged.withColumn("_known", known).where(F.col("_kind") == 1)
     # last response of each (base, day), then for each day the last of any earlier day
-    day_last = (resp_rows.withColumn("_day", _day("_t")).groupBy("base", "_day")
+    day_last = (resp_rows.withColumn("_day", epoch_day("_t")).groupBy("base", "_day")
                 .agg(F.max_by(F.struct(F.col("_rid").alias("rid"), F.col("_s").alias("s")),
                               F.struct("_t", "_rid")).alias("_dl")))
     bar_days = (bars_known.select("base", "_day").distinct().withColumn("_order", F.lit(0))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.time import epoch_day
 from marketlens.schemas import NEWS_PULLS
 from marketlens.sinks.tables import read_or_empty, upsert, write_partition
 from marketlens.sources.news import posts, unusable
@@ -25,7 +26,7 @@ def news_batch(batch: DataFrame, batch_id: int, post_table: str, quarantine_tabl
         write_partition(unusable(batch).withColumn("batch_id", F.lit(batch_id).cast("long")), quarantine_table,
                         "batch_id")
         upsert(posts(batch, first=None), post_table, ["response_id", "pos"], ["fetched_at"], "day",
-               F.to_date("fetched_at"))
+               epoch_day("fetched_at"))
     finally:
         batch.unpersist()
 

@@ -90,3 +90,18 @@ def test_indicator_stream_matches_batch(spark, data_root, scratch):
     result, _ = split_then_run(lambda src: indicators.stream_indicators(spark, src, out, max_files_per_trigger=1),
                                small, "received_at", scratch)
     rows_equal(result, indicator_panel(clean_bars(small)), ["symbol", "market", "ts"], tol=1e-9)
+
+
+def test_ingest_ignores_session_time_zone(spark, feed, scratch):
+    """Re-delivering bars under another session time zone never duplicates a bar."""
+    out = os.path.join(scratch, "out")
+    sample = feed.where(F.col("symbol") == "ZEVA/USDT")
+    ingest.ingest_batch(sample, 0, f"{out}/candles", f"{out}/quarantine")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ingest.ingest_batch(sample, 1, f"{out}/candles", f"{out}/quarantine")
+        candles = ingest.read_candles(spark, out)
+        keys = candles.select("symbol", "market", "interval", "ts")
+        assert keys.count() == keys.distinct().count() == closed_bars(sample).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
