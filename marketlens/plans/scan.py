@@ -291,3 +291,40 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def alert_outcome_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every stored alert: take-profit or stop-loss first within the
+    four hours (16 bars) after it, or still open, with exit time and bars held."""
+    from marketlens.operators.bars import with_position
+    from marketlens.operators.outcomes import alert_outcomes
+
+    return alert_outcomes(with_position(bars(spark, data_dir)), table(spark, data_dir, "sent_alerts"))
+
+
+ALERT_OUTCOMES_SQL = f"""
+WITH b AS ({POSITIONED_BARS_SQL}),
+a AS (SELECT *, CASE WHEN market = 'spot' THEN base || '/USDT' ELSE base || 'USDT' END AS symbol FROM sent_alerts),
+h AS (
+  SELECT a.alert_id, a.base, a.market, a.side, a.sent_at::TIMESTAMP AS sent_at, a.tp, a.sl, b.ts, b.high, b.low,
+         row_number() OVER (PARTITION BY a.alert_id ORDER BY b.ts) AS k
+  FROM a LEFT JOIN b ON b.symbol = a.symbol AND b.market = a.market AND b.ts >= a.sent_at::TIMESTAMP
+),
+f AS (
+  SELECT *, CASE WHEN side = 'LONG' THEN high >= tp ELSE low <= tp END AS tp_hit,
+            CASE WHEN side = 'LONG' THEN low <= sl ELSE high >= sl END AS sl_hit
+  FROM h WHERE k <= 16 AND ts IS NOT NULL
+),
+g AS (
+  SELECT a.alert_id, a.base, a.market, a.side, a.sent_at::TIMESTAMP AS sent_at,
+    min(f.k) FILTER (WHERE f.tp_hit) AS tp_k, min(f.k) FILTER (WHERE f.sl_hit) AS sl_k,
+    min(f.ts) FILTER (WHERE f.tp_hit) AS tp_ts, min(f.ts) FILTER (WHERE f.sl_hit) AS sl_ts
+  FROM a LEFT JOIN f ON f.alert_id = a.alert_id GROUP BY ALL
+)
+SELECT alert_id, base, market, side, sent_at,
+  CASE WHEN sl_k IS NOT NULL AND (tp_k IS NULL OR sl_k <= tp_k) THEN 'sl' WHEN tp_k IS NOT NULL THEN 'tp' ELSE 'open' END
+    AS outcome,
+  CASE WHEN sl_k IS NOT NULL AND (tp_k IS NULL OR sl_k <= tp_k) THEN sl_ts ELSE tp_ts END AS exit_ts,
+  (CASE WHEN sl_k IS NOT NULL AND (tp_k IS NULL OR sl_k <= tp_k) THEN sl_k ELSE tp_k END)::INTEGER AS bars_held
+FROM g
+"""

@@ -13,6 +13,7 @@ CASES = [
     (scan.signal_candidate_bars, scan.SIGNAL_CANDIDATES_SQL, ["symbol", "market", "ts"]),
     (scan.cooldown_gate_by_bar, scan.COOLDOWN_GATE_SQL, ["symbol", "market", "ts"]),
     (scan.signal_state, scan.SIGNAL_STATE_RESTORE_SQL, ["base", "market"]),
+    (scan.alert_outcome_report, scan.ALERT_OUTCOMES_SQL, ["alert_id"]),
     (model.forward_label_rows, model.FORWARD_LABEL_SQL, ["symbol", "market", "ts"]),
     (model.training_set_rows, model.TRAINING_SET_SQL, ["symbol", "market", "ts"]),
 ]
