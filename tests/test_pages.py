@@ -23,6 +23,7 @@ def test_pages_match_sql(spark, data_root, sf):
 
 def test_bad_page_isolates_its_series(spark):
     t = dt.datetime(2026, 2, 1, 12)
+    # made up for the test: candle pages, some deliberately corrupted
     ok = '[[1769904000000,"1.5",2,1,1.5,10],[1769904900000,1.5,2,1,1.6,11]]'
     later = '[[1769904900000,1.5,2,1,1.7,12],[1769905800000,1.7,2,1,null,13]]'
     rows = [

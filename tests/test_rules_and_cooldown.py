@@ -64,6 +64,7 @@ def test_forward_label_threshold_and_exact_offset(spark):
 
 def test_sentiment_votes_and_unusable_bodies(spark):
     t = dt.datetime(2026, 2, 1)
+    # made up for the test: news bodies, including broken and empty ones
     posts = ('{"results": [{"id": 1, "kind": "positive"}, {"id": 2, "kind": "positive"}, '
              '{"id": 3, "kind": "negative"}, {"id": 4, "kind": "news"}, {"id": 5}, '
              '{"id": 6, "kind": "negative"}]}')

@@ -8,6 +8,7 @@ from marketlens.operators.sentiment import sentiment_asof
 from marketlens.schemas import NEWS_PULLS
 from tests.helpers import BAR_SCHEMA
 
+# made up for the test: news bodies with one or three voting posts
 POS = '{"results": [{"id": 1, "kind": "positive"}]}'
 NEG = '{"results": [{"id": 1, "kind": "negative"}]}'
 MIX = '{"results": [{"id": 1, "kind": "positive"}, {"id": 2, "kind": "negative"}, {"id": 3, "kind": "negative"}]}'
