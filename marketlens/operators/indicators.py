@@ -92,7 +92,8 @@ def with_native_indicators(bars: DataFrame, keys: list[str] = SERIES, n: Lengths
              .withColumn("obv", F.sum("_obv_step").over(run)))
     i = F.col("_i")
     pn = F.col("_p") + F.col("_n")
-    mfi = F.when((i >= n.mfi - 1) & (pn != 0), F.lit(100.0) * F.col("_p") / pn)
+    # the ratio first: P / (P + N) is at most 1 exactly, so mfi stays <= 100
+    mfi = F.when((i >= n.mfi - 1) & (pn != 0), F.lit(100.0) * (F.col("_p") / pn))
     vol_ma = F.when(i >= n.volume_ma - 1, F.col("_vol_ma"))
     full_bb = i >= n.bollinger - 1
     out = (step3

@@ -111,7 +111,8 @@ def adx(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 14) -> np
         p = 100.0 * w_plus[i] / t if t != 0 else 0.0
         m = 100.0 * w_minus[i] / t if t != 0 else 0.0
         s = p + m
-        dx[i] = 100.0 * abs(p - m) / s if s != 0 else 0.0
+        # the ratio first keeps dx (and so adx) within [0, 100]
+        dx[i] = 100.0 * (abs(p - m) / s) if s != 0 else 0.0
     smoothed = wilder(dx, n, n)
     good = ~np.isnan(smoothed)
     out[good] = smoothed[good]

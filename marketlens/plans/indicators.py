@@ -85,7 +85,7 @@ def feature_table_rows(spark, data_dir):
 NATIVE_INDICATORS_SQL = f"""
 SELECT symbol, market, ts, i, open, high, low, close, volume,
   CASE WHEN i >= 19 AND md <> 0 THEN (typ - typ_m) / (0.015::DOUBLE * md) END AS cci,
-  CASE WHEN i >= 13 AND p + n <> 0 THEN 100.0::DOUBLE * p / (p + n) END AS mfi,
+  CASE WHEN i >= 13 AND p + n <> 0 THEN 100.0::DOUBLE * (p / (p + n)) END AS mfi,
   obv,
   CASE WHEN i >= 19 THEN bb_m + 2.0::DOUBLE * bb_sd END AS bb_high,
   CASE WHEN i >= 19 THEN bb_m - 2.0::DOUBLE * bb_sd END AS bb_low,
@@ -169,7 +169,7 @@ di AS (
 ),
 dxs AS (
   SELECT *, CASE WHEN i < 14 OR pdi + mdi = 0 THEN 0.0::DOUBLE
-                 ELSE 100.0::DOUBLE * abs(pdi - mdi) / (pdi + mdi) END AS dx_v
+                 ELSE 100.0::DOUBLE * (abs(pdi - mdi) / (pdi + mdi)) END AS dx_v
   FROM di
 ),
 a AS (
