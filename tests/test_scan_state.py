@@ -43,3 +43,21 @@ def test_streamed_scan_equals_batch_scan(spark, sf001):
             same = (a == b) or (a is None and b is None) or (a != a and b != b) or (
                 isinstance(a, float) and isinstance(b, float) and abs(a - b) <= 1e-9 * max(1.0, abs(b)))
             assert same, (c, a, b)
+
+
+def test_other_pairs_do_not_change_a_pair_verdict(spark, sf001, scratch):
+    """The on-demand analysis of one pair is the same without any other pair's data."""
+    from marketlens.plans.scan import VERDICT_COLUMNS, pair_analysis_verdict
+    from marketlens.sources.tables import read_table
+
+    alone = os.path.join(scratch, "alone")
+    for name in ["kline_pages", "instruments", "asset_sectors", "news_pulls", "sent_alerts"]:
+        read_table(spark, sf001, name).write.parquet(os.path.join(alone, f"{name}.parquet"))
+    (read_table(spark, sf001, "klines").where((F.col("symbol") == PAIR[0]) & (F.col("market") == PAIR[1]))
+     .write.parquet(os.path.join(alone, "klines.parquet")))
+    a = pair_analysis_verdict(spark, sf001, *PAIR).toPandas()
+    b = pair_analysis_verdict(spark, alone, *PAIR).toPandas()
+    assert len(a) == len(b) == 1
+    for c in VERDICT_COLUMNS:
+        x, y = a[c].iloc[0], b[c].iloc[0]
+        assert x == y or (x != x and y != y) or (x is None and y is None), (c, x, y)
