@@ -6,10 +6,11 @@ later closed row is a correction), plus exact re-deliveries of a message.
 The winner of a bar is the row with the latest ``received_at``, ties broken
 by the greatest ``seq``.
 
-The winner is picked with ``max_by`` in a hash aggregate keyed by bar, so
-Spark de-duplicates map-side before the shuffle: a hot pair that sends
-dozens of snapshots per bar ships one row per bar and task, and the bar key
-is fine-grained enough that no reducer gets a hot group.
+The winner is picked with ``max_by`` in an aggregate keyed by bar, which
+Spark evaluates partially on the map side before the shuffle: a hot pair
+that sends dozens of snapshots (or re-deliveries) per bar ships one row
+per bar and task, and the bar key is fine-grained enough that no reducer
+gets a hot group.
 """
 
 from __future__ import annotations
