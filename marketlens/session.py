@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -35,15 +37,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-owned tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when the session
-    names none (a bare local session) is a fresh private folder taken, and
-    it is then also set as the context's checkpoint directory.
+    It is the cluster's ``spark.checkpoint.dir``.  Only a local session may
+    leave it unset: a fresh private folder is then taken and also set as the
+    context's checkpoint directory.  On a cluster that would be a folder that
+    the executors cannot see, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     base = configured or current
     if not base:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="marketlens-")
         log.warning("spark.checkpoint.dir is unset; using %s", base)
     if not current:
@@ -52,10 +57,17 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new folder under the work folder for one run of one job."""
-    import uuid
+    """A path under the work folder for one run of one job.
 
-    return f"{work_dir(spark)}/marketlens/{name}/{uuid.uuid4().hex}"
+    Its parent is made here, for this run alone, and is removed when the
+    application ends, so that scheduled jobs leave nothing behind.
+    """
+    parent = f"{work_dir(spark)}/marketlens/{name}/{uuid.uuid4().hex}"
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(parent)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(jpath)
+    fs.deleteOnExit(jpath)
+    return f"{parent}/table"
 
 
 def stage(frame, name: str):
