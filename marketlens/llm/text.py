@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: A word: a run of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -16,7 +17,7 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def ascii_lower(text: pa.Array) -> pa.Array:
     """Lower-case A to Z and leave every other character as it is."""
     return pc.ascii_lower(text)
