@@ -1,11 +1,11 @@
 """Exact duplicates by distributed radix partitioning of the text bytes.
 
-Documents are split by their leading bytes, the most significant first, and
-each group is split again by the bytes that follow.  A group is done when it
-has one document or when its texts have ended: then they are equal, byte by
-byte, without any digest.  Digits widen from level to level, so a text of n
-bytes takes about log(n) levels, and only groups still open are carried on;
-most documents leave after the first digit.
+Documents are split by length and leading bytes, and each group is split again
+by the bytes that follow.  A group is done when it has one document or when its
+texts have ended: then they are equal, byte by byte, without any digest.  Digits
+widen from level to level, so a text of n bytes takes about log(n) levels.  Only
+groups still open are carried on, without the bytes already compared; most
+documents leave after the first digit, before their text has moved at all.
 
 Counts per digit are combined before the shuffle, and documents are matched to
 their group by a join, whose large keys adaptive execution can split, so a
@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from marketlens.llm.text import ascii_lower, with_row
 from marketlens.session import materialize
 
+#: Groups of the first level, of about 100 bytes each, that are sent to all executors at most.
+BROADCAST_GROUPS = 500_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -34,12 +36,6 @@ def lower_sha256(text: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256((x.as_py() or "").encode().lower()).hexdigest() for x in text], pa.string())
 
 
-def _leading(text: Column, width: int) -> Column:
-    """The first ``width`` bytes.  Those up to this level decide the group, so
-    equal leading bytes mean the same path through all levels so far."""
-    return F.substring(F.substring(text, 1, width).cast("binary"), 1, width)
-
-
 def equal_texts(docs: DataFrame, first: int = 64, growth: int = 16) -> DataFrame:
     """Members of every group of two or more equal texts.
 
@@ -47,23 +43,27 @@ def equal_texts(docs: DataFrame, first: int = 64, growth: int = 16) -> DataFrame
     largest doc_id of the group) and group_size; one row for rows that repeat
     both doc_id and text.
     """
-    spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     # lower-casing the few bytes of the first digit is cheaper as an expression
-    level = docs.select("doc_id", text.alias("text"), F.translate(F.substring(text, 1, first), UPPER, LOWER).alias("lower"))
-    done, width = None, first
+    lower = F.translate(F.substring(text, 1, first), UPPER, LOWER).cast("binary")
+    rows = docs.select("doc_id", F.lit(0).cast("long").alias("parent"), F.octet_length(text).alias("left"), F.substring(lower, 1, first).alias("digit"), text.alias("text"))
+    key, done, width = ["parent", "left", "digit"], None, first
     while True:
-        keyed = level.select("doc_id", "text", _leading(F.col("lower"), width).alias("digits"), (F.octet_length("text") <= width).alias("ended"))
-        shared = materialize(keyed.groupBy("digits", "ended").agg(F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id"))
-                             .where("group_size > 1"), "radix_groups")
-        equal = (keyed.where("ended").join(shared.where("ended").drop("ended"), "digits")
-                 .select("doc_id", lower_sha256("text").alias("text_sha256"), "keep_id", "group_size"))
+        groups = rows.groupBy(*key).agg(F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id")).where("group_size > 1")
+        groups = materialize(groups.withColumn("group", F.monotonically_increasing_id()), "radix_groups")
+        # all documents meet the first digits, which are short: while they are few, they go to the documents
+        few = width == first and groups.count() <= BROADCAST_GROUPS
+        members = rows.join(F.broadcast(groups) if few else groups, key)
+        if width == first:
+            members = members.withColumns({"text_sha256": lower_sha256("text"), "bytes": ascii_lower("text").cast("binary")})
+        equal = members.where(F.col("left") <= width).select("doc_id", "text_sha256", "keep_id", "group_size")
         done = equal if done is None else done.unionByName(equal)
-        if shared.where("NOT ended").isEmpty():
+        if groups.where(F.col("left") > width).isEmpty():
             break
-        still_open = keyed.where("NOT ended").join(shared.where("NOT ended").select("digits"), "digits", "left_semi")
-        level = materialize(still_open.select("doc_id", ascii_lower("text").alias("text")), "radix_level").withColumn("lower", F.col("text"))
+        rest = F.expr(f"substring(bytes, {width + 1})")
+        still_open = members.where(F.col("left") > width).select("doc_id", F.col("group").alias("parent"), (F.col("left") - width).alias("left"), "text_sha256", rest.alias("bytes"))
         width *= growth
+        rows = materialize(still_open, "radix_level").withColumn("digit", F.substring("bytes", 1, width))
     return done.groupBy("doc_id", "text_sha256").agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
 
 
