@@ -107,46 +107,47 @@ def with_native_indicators(bars: DataFrame, keys: list[str] = SERIES, n: Lengths
     return out.drop(*[c for c in out.columns if c.startswith("_")])
 
 
-RECURSIVE = ["rsi", "macd", "ema9", "ema21", "ema50", "atr", "adx", "cci"]
+RECURSIVE = ("rsi", "macd", "ema9", "ema21", "ema50", "atr", "adx", "cci")
 
 
-def _recursive_pass(n: Lengths):
+def _recursive_pass(n: Lengths, only: tuple[str, ...]):
+    """The indicators named in ``only``, each a function of the prices it reads."""
     e1, e2, e3 = n.ema
+    of_close = {
+        "rsi": lambda c: rec.rsi(c, n.rsi), "macd": lambda c: rec.macd(c, n.macd_fast, n.macd_slow),
+        "ema9": lambda c: rec.ema(c, e1), "ema21": lambda c: rec.ema(c, e2), "ema50": lambda c: rec.ema(c, e3),
+    }
+    of_range = {
+        "atr": lambda h, lo, c: rec.atr(h, lo, c, n.atr), "adx": lambda h, lo, c: rec.adx(h, lo, c, n.adx),
+        "cci": lambda h, lo, c: rec.cci(h, lo, c, n.cci),
+    }
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ts", kind="stable").reset_index(drop=True)
-        close = pdf["close"].to_numpy(dtype=float)
-        high = pdf["high"].to_numpy(dtype=float)
-        low = pdf["low"].to_numpy(dtype=float)
-        cols = {
-            "rsi": rec.rsi(close, n.rsi),
-            "macd": rec.macd(close, n.macd_fast, n.macd_slow),
-            "ema9": rec.ema(close, e1),
-            "ema21": rec.ema(close, e2),
-            "ema50": rec.ema(close, e3),
-            "atr": rec.atr(high, low, close, n.atr),
-            "adx": rec.adx(high, low, close, n.adx),
-            "cci": rec.cci(high, low, close, n.cci),
-        }
-        for name, values in cols.items():
+        for name in only:
+            prices = ["close"] if name in of_close else ["high", "low", "close"]
+            values = (of_close | of_range)[name](*[pdf[p].to_numpy(dtype=float) for p in prices])
             pdf[name] = pd.Series(values, dtype="float64")
         return pdf
 
     return run
 
 
-def with_recursive_indicators(bars: DataFrame, keys: list[str] = SERIES, n: Lengths = DEFAULT) -> DataFrame:
-    """Add rsi, macd, ema9, ema21, ema50, atr, adx and cci in one pass per series.
+def with_recursive_indicators(bars: DataFrame, keys: list[str] = SERIES, n: Lengths = DEFAULT,
+                              only: tuple[str, ...] = RECURSIVE) -> DataFrame:
+    """Add rsi, macd, ema9, ema21, ema50, atr, adx and cci, or ``only`` some of
+    them, in one pass per series.
 
-    CCI is here too: its mean absolute deviation needs every value of its
-    frame, which a vectorised sliding window computes in one step.
+    All columns of ``bars`` travel through the pass: select what is needed
+    first.  CCI is here too: its mean absolute deviation needs every value of
+    its frame, which a vectorised sliding window computes in one step.
 
     NaN from the pandas side arrives as NULL, so warm-up rows are NULL.
     """
-    schema = T.StructType(list(bars.schema.fields) + [T.StructField(c, T.DoubleType()) for c in RECURSIVE])
-    out = bars.groupBy(*keys).applyInPandas(_recursive_pass(n), schema)
+    schema = T.StructType(list(bars.schema.fields) + [T.StructField(c, T.DoubleType()) for c in only])
+    out = bars.groupBy(*keys).applyInPandas(_recursive_pass(n, only), schema)
     return out.select(*[F.col(c) for c in bars.columns],
-                      *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in RECURSIVE])
+                      *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in only])
 
 
 def indicator_panel(bars: DataFrame, keys: list[str] = SERIES, n: Lengths = DEFAULT,

@@ -1,16 +1,15 @@
 """What happened after an alert: take-profit or stop-loss first, or neither.
 
-An alert is followed for the first ``horizon`` clean bars that open at or
-after it was sent (16 bars of 15 minutes: the four hours its text
-promises).  A LONG hits its take-profit when a bar's high reaches it and
+An alert is followed over the clean bars that open within ``hours`` from when
+it was sent.  A LONG hits its take-profit when a bar's high reaches it and
 its stop when a bar's low reaches it; a SHORT the other way round.  When
 both are reached in the same bar the stop is counted first, since the
 order inside a bar is unknown.
 
 The first bar after each alert is found on one time line per series with a
-running ``last`` over descending time; the horizon bars are then an
-equi-join on (series, position), ``horizon`` rows per alert, never all
-pairs of a series.
+running ``last`` over descending time; the bars after it are then an
+equi-join on (series, position), at most one row per quarter of an hour and
+alert, never all pairs of a series.
 """
 
 from __future__ import annotations
@@ -21,10 +20,10 @@ from pyspark.sql import functions as F
 from marketlens.functions.symbols import pair_symbol
 
 SERIES = ["symbol", "market"]
-HORIZON = 16
+HOURS = 4
 
 
-def alert_outcomes(bars: DataFrame, alerts: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def alert_outcomes(bars: DataFrame, alerts: DataFrame, hours: int = HOURS) -> DataFrame:
     """Per alert: outcome ('tp', 'sl' or 'open'), exit_ts and bars_held.
 
     ``bars`` are clean bars with position ``i``; ``alerts`` has alert_id,
@@ -42,11 +41,12 @@ def alert_outcomes(bars: DataFrame, alerts: DataFrame, horizon: int = HORIZON) -
                  .withColumn("_start", F.last("_i", ignorenulls=True).over(w))
                  .where(F.col("_kind") == 1).select("alert_id", "_start"))
     span = (a.join(first_bar, "alert_id", "left")
-            .withColumn("i", F.explode_outer(F.sequence(F.col("_start"), F.col("_start") + F.lit(horizon - 1)))))
+            .withColumn("i", F.explode_outer(F.sequence(F.col("_start"), F.col("_start") + F.lit(4 * hours - 1)))))
     joined = span.join(bars.select(*SERIES, "i", "ts", "high", "low"), SERIES + ["i"], "left")
+    joined = joined.withColumn("_in_time", F.col("ts") < F.col("sent_at") + F.expr(f"INTERVAL {hours} HOURS"))
     up = F.col("side") == "LONG"
-    tp_hit = F.when(up, F.col("high") >= F.col("tp")).otherwise(F.col("low") <= F.col("tp"))
-    sl_hit = F.when(up, F.col("low") <= F.col("sl")).otherwise(F.col("high") >= F.col("sl"))
+    tp_hit = F.col("_in_time") & F.when(up, F.col("high") >= F.col("tp")).otherwise(F.col("low") <= F.col("tp"))
+    sl_hit = F.col("_in_time") & F.when(up, F.col("low") <= F.col("sl")).otherwise(F.col("high") >= F.col("sl"))
     per_alert = joined.groupBy("alert_id", "base", "market", "side", "sent_at").agg(
         F.min(F.when(tp_hit, F.col("i"))).alias("_tp_i"),
         F.min(F.when(sl_hit, F.col("i"))).alias("_sl_i"),

@@ -2,30 +2,20 @@
 
 Spark has no exponential-smoothing window, and folding a growing window
 frame is quadratic, so the recursive indicators are computed in one linear
-pass per series inside ``applyInPandas``.  Values before an indicator's
-first defined bar are NaN here and become NULL (or the documented 0.0) in
-the output.
+pass per series inside ``applyInPandas``, by pandas' compiled smoother.
+Values before an indicator's first defined bar are NaN here and become NULL
+(or the documented 0.0) in the output.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
+import pandas as pd
 
 
 def ewm(x: np.ndarray, alpha: float) -> np.ndarray:
     """y_0 = x_0, then y_i = (1 - alpha) * y_{i-1} + alpha * x_i."""
-    out = np.empty(len(x))
-    if len(x) == 0:
-        return out
-    keep = 1.0 - alpha
-    y = float(x[0])
-    out[0] = y
-    for i in range(1, len(x)):
-        y = keep * y + alpha * float(x[i])
-        out[i] = y
-    return out
+    return pd.Series(x, dtype="float64").ewm(alpha=alpha, adjust=False).mean().to_numpy(copy=True)
 
 
 def wilder(x: np.ndarray, n: int, start: int = 0) -> np.ndarray:
@@ -33,17 +23,8 @@ def wilder(x: np.ndarray, n: int, start: int = 0) -> np.ndarray:
     values at bar start + n - 1, then (prev * (n - 1) + x_i) / n.  NaN before."""
     out = np.full(len(x), np.nan)
     first = start + n - 1
-    if first >= len(x):
-        return out
-    y = 0.0
-    for v in x[start:first + 1]:
-        y += float(v)
-    y = y / n
-    out[first] = y
-    keep = n - 1
-    for i in range(first + 1, len(x)):
-        y = (y * keep + float(x[i])) / n
-        out[i] = y
+    if first < len(x):
+        out[first:] = ewm(np.concatenate(([x[start:first + 1].sum() / n], x[first + 1:])), 1.0 / n)
     return out
 
 
@@ -60,17 +41,15 @@ def macd(close: np.ndarray, fast: int = 12, slow: int = 26) -> np.ndarray:
     return out
 
 
+def _ratio(a: np.ndarray, b: np.ndarray, where_zero: float) -> np.ndarray:
+    """a / b, and ``where_zero`` where b is 0."""
+    return np.divide(a, b, out=np.full(len(a), where_zero), where=b != 0)
+
+
 def rsi(close: np.ndarray, n: int = 14) -> np.ndarray:
-    d = np.zeros(len(close))
-    d[1:] = np.diff(close)
-    gain = np.maximum(d, 0.0)
-    loss = np.maximum(-d, 0.0)
-    g = ewm(gain, 1.0 / n)
-    l_ = ewm(loss, 1.0 / n)
-    out = np.empty(len(close))
-    for i in range(len(close)):
-        li = l_[i]
-        out[i] = 100.0 if li == 0 else 100.0 - 100.0 / (1.0 + g[i] / li)
+    d = np.diff(close, prepend=close[:1])
+    gain, loss = ewm(np.maximum(d, 0.0), 1.0 / n), ewm(np.maximum(-d, 0.0), 1.0 / n)
+    out = 100.0 - 100.0 / (1.0 + _ratio(gain, loss, np.inf))
     out[: n - 1] = np.nan
     return out
 
@@ -85,38 +64,18 @@ def true_range(high: np.ndarray, low: np.ndarray, close: np.ndarray) -> np.ndarr
 
 def atr(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 14) -> np.ndarray:
     """Wilder ATR from bar 0; 0.0 before bar n - 1."""
-    out = wilder(true_range(high, low, close), n, 0)
-    return np.where(np.isnan(out), 0.0, out)
+    return np.nan_to_num(wilder(true_range(high, low, close), n, 0))
 
 
 def adx(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 14) -> np.ndarray:
     """Average directional index; 0.0 before bar 2n - 1, and 0 for any zero divisor."""
-    size = len(close)
-    out = np.zeros(size)
-    if size < 2:
-        return out
-    tr = true_range(high, low, close)
-    up = np.zeros(size)
-    dn = np.zeros(size)
-    up[1:] = high[1:] - high[:-1]
-    dn[1:] = low[:-1] - low[1:]
-    plus_dm = np.where((up > dn) & (up > 0), up, 0.0)
-    minus_dm = np.where((dn > up) & (dn > 0), dn, 0.0)
-    w_tr = wilder(tr, n, 1)
-    w_plus = wilder(plus_dm, n, 1)
-    w_minus = wilder(minus_dm, n, 1)
-    dx = np.zeros(size)
-    for i in range(n, size):
-        t = w_tr[i]
-        p = 100.0 * w_plus[i] / t if t != 0 else 0.0
-        m = 100.0 * w_minus[i] / t if t != 0 else 0.0
-        s = p + m
-        # the ratio first keeps dx (and so adx) within [0, 100]
-        dx[i] = 100.0 * (abs(p - m) / s) if s != 0 else 0.0
-    smoothed = wilder(dx, n, n)
-    good = ~np.isnan(smoothed)
-    out[good] = smoothed[good]
-    return out
+    up, down = np.diff(high, prepend=high[:1]), -np.diff(low, prepend=low[:1])
+    tr = wilder(true_range(high, low, close), n, 1)
+    plus = 100.0 * _ratio(wilder(np.where((up > down) & (up > 0), up, 0.0), n, 1), tr, 0.0)
+    minus = 100.0 * _ratio(wilder(np.where((down > up) & (down > 0), down, 0.0), n, 1), tr, 0.0)
+    # the ratio first keeps dx (and so adx) within [0, 100]
+    dx = 100.0 * _ratio(np.abs(plus - minus), plus + minus, 0.0)
+    return np.nan_to_num(wilder(dx, n, n))
 
 
 def cci(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 20) -> np.ndarray:
@@ -133,7 +92,3 @@ def cci(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 20) -> np
         val = (typ[n - 1:] - mean) / (0.015 * md)
     out[n - 1:] = np.where(md != 0, val, np.nan)
     return out
-
-
-def nan_to_none(values: np.ndarray) -> list:
-    return [None if (v is None or (isinstance(v, float) and math.isnan(v))) else float(v) for v in values]

@@ -23,14 +23,16 @@ STOP_PERCENT = 10
 
 
 def signal_panel(bars: DataFrame, keys: list[str] = SERIES) -> DataFrame:
-    """Bars with i, vol_24h, every indicator, levels known at the bar and the
-    near-level flags.  All native windows run before the one grouped pass."""
+    """Bars with i, price, vol_24h, vol_ratio, rsi and whether the price is near
+    a support or resistance known at the bar.  All native windows run before
+    the one grouped pass, which gets no more than the rules read."""
     base = by_series(bars.select(*keys, "ts", "open", "high", "low", "close", "volume"), keys)
     native = levels_asof(with_volume_24h(with_native_indicators(base, keys), keys=keys), keys=keys)
-    full = with_recursive_indicators(with_position(native, keys), keys)
-    return (full.withColumn("price", F.col("close"))
-            .withColumn("near_support", near_any(F.col("close"), F.col("supports")))
-            .withColumn("near_resistance", near_any(F.col("close"), F.col("resistances"))))
+    rules = with_position(native, keys).select(
+        *keys, "ts", "i", "close", "vol_24h", "vol_ratio",
+        near_any(F.col("close"), F.col("supports")).alias("near_support"),
+        near_any(F.col("close"), F.col("resistances")).alias("near_resistance"))
+    return with_recursive_indicators(rules, keys, only=("rsi",)).withColumnRenamed("close", "price")
 
 
 def gates(min_bars: int = ANALYSE_MIN_BARS, min_volume: float = MIN_DAY_VOLUME) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.bars import history_gate, liquidity_gate, recent_candles, with_volume_24h
 from marketlens.operators.universe import watchlist_pairs
 from marketlens.plans.common import bars, table
-from marketlens.sources.klines import CLEAN_BARS_SQL, POSITIONED_BARS_SQL, live_bars, quarantine
+from marketlens.sources.klines import CLEAN_BARS_SQL, POSITIONED_BARS_SQL, live_bars
 
 SERIES = ["symbol", "market"]
 
@@ -93,11 +93,7 @@ def kline_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = run_dir(spark, "kline_batch_ingest")
     ingest_batch(table(spark, data_dir, "klines"), 0, f"{out}/candles", f"{out}/quarantine")
-    cols = ["seq", "symbol", "market", "interval", "open_time", "is_closed", "reason"]
-    try:
-        return read_quarantine(spark, out).select(*cols)
-    except Exception:
-        return quarantine(table(spark, data_dir, "klines")).limit(0)
+    return read_quarantine(spark, out).select("seq", "symbol", "market", "interval", "open_time", "is_closed", "reason")
 
 
 KLINE_QUARANTINE_SQL = """

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators.indicators import feature_rows, indicator_panel
+from marketlens.operators.bars import by_series
+from marketlens.operators.indicators import (RECURSIVE, feature_rows, indicator_panel, with_native_indicators,
+                                             with_recursive_indicators)
 from marketlens.plans.common import bars
 from marketlens.schemas import INDICATORS
 from marketlens.sources.klines import POSITIONED_BARS_SQL
@@ -18,7 +20,13 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _columns(spark, data_dir, cols) -> DataFrame:
-    return panel(spark, data_dir).select(*KEY, *cols)
+    """Some indicators alone: those that windows express never leave the JVM,
+    and the others get only the prices they read."""
+    base = by_series(bars(spark, data_dir).select(*KEY, "high", "low", "close", "volume"))
+    if set(cols) <= set(RECURSIVE):
+        prices = ["high", "low", "close"] if {"atr", "adx", "cci"} & set(cols) else ["close"]
+        return with_recursive_indicators(base.select(*KEY, *prices), only=tuple(cols)).select(*KEY, *cols)
+    return with_native_indicators(base).select(*KEY, *cols)
 
 
 def rsi_by_bar(spark, data_dir):

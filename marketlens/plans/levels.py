@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.levels import last_levels, levels_asof, near_any
 from marketlens.operators.profile import point_of_control, rolling_point_of_control, volume_profile
+from marketlens.operators.snapshot import latest_snapshot_frame
 from marketlens.plans.candles import RECENT_CANDLES_SQL
 from marketlens.plans.common import bars, lookback_bars
 from marketlens.sources.klines import POSITIONED_BARS_SQL
@@ -29,17 +30,9 @@ def levels_asof_by_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels_asof(bars(spark, data_dir)).select("symbol", "market", "ts", "supports", "resistances")
 
 
-def latest_price_levels(frame: DataFrame) -> DataFrame:
-    """Latest bar of each series with its last support and resistance levels."""
-    sup = last_levels(frame, "support").drop("pivots")
-    res = last_levels(frame, "resistance").drop("pivots")
-    latest = frame.groupBy(*SERIES).agg(F.max("ts").alias("ts"), F.max_by("close", "ts").alias("price"))
-    return latest.join(sup, SERIES).join(res, SERIES)
-
-
 def near_level_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each series' latest price is within 0.5% of a support or resistance."""
-    lv = latest_price_levels(lookback_bars(spark, data_dir))
+    lv = latest_snapshot_frame(lookback_bars(spark, data_dir), partitioned=True)
     return lv.select(*SERIES, "ts", "price",
                      near_any(F.col("price"), F.col("supports")).alias("near_support"),
                      near_any(F.col("price"), F.col("resistances")).alias("near_resistance"))

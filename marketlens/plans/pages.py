@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans.common import table
+from marketlens.session import materialize
 from marketlens.sources.pages import decode, rejects
 
 
 def page_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candles decoded from stored REST pages, later fetches winning."""
-    return decode(table(spark, data_dir, "kline_pages"))
+    """The table of candles decoded from stored REST pages, later fetches winning."""
+    return materialize(decode(table(spark, data_dir, "kline_pages")).drop("fetched_at"), "page_candles")
 
 
 def page_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,9 @@ cooldown state, so a restarted scan remembers every earlier alert.
 from __future__ import annotations
 
 import argparse
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.symbols import pair_base
@@ -32,15 +33,15 @@ from marketlens.operators.model import score, train_models
 from marketlens.operators.sentiment import boost, news_sentiment
 from marketlens.operators.signals import entry_side, signal_panel, with_trade_levels
 from marketlens.operators.snapshot import latest_snapshot_frame
-from marketlens.operators.universe import usdt_series, watchlist_pairs, with_sector
+from marketlens.operators.universe import scan_universe, usdt_series, with_sector
 from marketlens.plans.candles import HISTORY_GATE_SQL, LIQUIDITY_GATE_SQL, VOLUME_24H_SQL
-from marketlens.plans.common import bars, table
+from marketlens.plans.common import bars, readable_catalogue, table
 from marketlens.plans.indicators import FEATURE_TABLE_SQL, INDICATOR_PANEL_SQL
 from marketlens.plans.levels import LEVELS_ASOF_SQL, NEAR_LEVEL_SQL, POINT_OF_CONTROL_SQL
 from marketlens.plans.model import model_inputs
-from marketlens.schemas import ALERT_TABLE, SENT_ALERTS
+from marketlens.schemas import ALERT_TABLE, INDICATORS, SENT_ALERTS
 from marketlens.session import materialize, run_dir, work_dir
-from marketlens.sinks.tables import exists, write_partition
+from marketlens.sinks.tables import exists, replace_partition
 from marketlens.sources.klines import CLEAN_BARS_SQL, POSITIONED_BARS_SQL, clean_bars
 
 SERIES = ["symbol", "market"]
@@ -51,12 +52,11 @@ KEY = ["base", "market"]
 
 def latest_snapshot_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest bar's price, RSI and volume ratio, and the latest complete feature row's time."""
-    panel = indicator_panel(bars(spark, data_dir))
-    complete = feature_rows(panel).select(*SERIES, "ts").groupBy(*SERIES).agg(F.max("ts").alias("feature_ts"))
-    last = panel.groupBy(*SERIES).agg(F.max_by(F.struct("ts", F.col("close").alias("price"), "rsi", "vol_ratio"),
-                                               "ts").alias("_l"))
-    return (last.join(complete, SERIES, "left")
-            .select(*SERIES, "_l.ts", "_l.price", "_l.rsi", "_l.vol_ratio", "feature_ts"))
+    complete = reduce(Column.__and__, [F.col(c).isNotNull() for c in [*INDICATORS, "hour"]])
+    last = indicator_panel(bars(spark, data_dir)).groupBy(*SERIES).agg(
+        F.max_by(F.struct("ts", F.col("close").alias("price"), "rsi", "vol_ratio"), "ts").alias("_l"),
+        F.max(F.when(complete, F.col("ts"))).alias("feature_ts"))
+    return last.select(*SERIES, "_l.ts", "_l.price", "_l.rsi", "_l.vol_ratio", "feature_ts")
 
 
 def liquid_pair_snapshot_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,23 +159,25 @@ VERDICT_COLUMNS = ["symbol", "market", "base", "sector", "ts", "price", "vol_24h
                    "side", "tp", "sl", "message"]
 
 
-def scan(klines: DataFrame, instruments: DataFrame, sectors: DataFrame, news: DataFrame,
+def scan(klines: DataFrame, instruments: DataFrame | None, sectors: DataFrame, news: DataFrame,
          alerts: DataFrame, lookback: int = 3000) -> DataFrame:
     """One verdict per universe series with enough history, at its latest bar,
     from the raw feed."""
     return scan_bars(clean_bars(klines), instruments, sectors, news, alerts, lookback)
 
 
-def scan_bars(clean: DataFrame, instruments: DataFrame, sectors: DataFrame, news: DataFrame,
+def scan_bars(clean: DataFrame, instruments: DataFrame | None, sectors: DataFrame, news: DataFrame,
               alerts: DataFrame, lookback: int = 3000) -> DataFrame:
     """One verdict per universe series with enough history, at its latest bar.
 
     ``clean`` holds clean bars (symbol, market, ts, OHLCV); ``alerts`` the
-    alerts sent so far (sent_alerts columns).  The model is fitted only for
-    series that pass the liquidity and cooldown gates.  The lookback feeds
-    several branches, so it is written once to the work folder.
+    alerts sent so far (sent_alerts columns); ``instruments`` is None when the
+    catalogue cannot be read, and the fallback universe is scanned.  The model
+    is fitted only for series that pass the liquidity and cooldown gates.  A
+    bar that is not newer than the last alert gives no alert again.  The
+    lookback feeds several branches, so it is written once to the work folder.
     """
-    universe = watchlist_pairs(instruments, sectors)
+    universe = scan_universe(instruments, sectors)
     watched = by_series(clean.join(universe.select(*SERIES), SERIES, "left_semi"))
     cut = recent_candles(watched, lookback)
     enough = (cut.withColumn("_n", F.count("*").over(Window.partitionBy(*SERIES)))
@@ -204,7 +206,8 @@ def scan_bars(clean: DataFrame, instruments: DataFrame, sectors: DataFrame, news
     decided = (verdict.join(scored, SERIES, "left")
                .withColumn("proba", F.when(F.col("liquid") & F.col("allowed"),
                                            boost(F.col("_raw"), F.col("sentiment"))))
-               .withColumn("side", entry_side(F.col("proba"))))
+               .withColumn("side", F.when(F.col("last_ts").isNull() | (F.col("ts") > F.col("last_ts")),
+                                          entry_side(F.col("proba")))))
     levels = with_trade_levels(decided, "proba")
     levels = (levels.withColumn("tp", F.when(F.col("side").isNotNull(), F.col("tp")))
               .withColumn("sl", F.when(F.col("side").isNotNull(), F.col("sl"))))
@@ -214,7 +217,7 @@ def scan_bars(clean: DataFrame, instruments: DataFrame, sectors: DataFrame, news
 
 
 def _inputs(spark: SparkSession, data_dir: str):
-    return (table(spark, data_dir, "klines"), table(spark, data_dir, "instruments"),
+    return (table(spark, data_dir, "klines"), readable_catalogue(spark, data_dir),
             table(spark, data_dir, "asset_sectors"), table(spark, data_dir, "news_pulls"),
             table(spark, data_dir, "sent_alerts"))
 
@@ -227,7 +230,7 @@ def market_scan_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_analysis_verdict(spark: SparkSession, data_dir: str, symbol: str, market: str,
-                          alert_table: str | None = None, scan_id: int = 0) -> DataFrame:
+                          alert_table: str | None = None, scan_id: int | None = None) -> DataFrame:
     """The scan's verdict for one pair alone: every input is cut to that pair
     (its symbol, its base) before anything else, so other pairs' data cannot
     change the result and the filters reach the Parquet scans.  A sent alert
@@ -235,12 +238,28 @@ def pair_analysis_verdict(spark: SparkSession, data_dir: str, symbol: str, marke
     return run_scan(spark, data_dir, alert_table or run_dir(spark, "alert_table"), scan_id, symbol, market)
 
 
-def alerts_from_verdicts(verdicts: DataFrame, scan_id: int) -> DataFrame:
-    """Sent alerts of a scan in the alert-table layout (sent_alerts columns plus scan_id)."""
+def alerts_from_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Sent alerts of a scan, with the columns of sent_alerts."""
     sent = verdicts.where(F.col("side").isNotNull())
     alert_id = F.xxhash64("base", "market", "ts").cast("long")
     return sent.select(alert_id.alias("alert_id"), "base", "market", F.col("ts").alias("sent_at"), "side",
-                       "price", "tp", "sl", "message", F.lit(scan_id).cast("long").alias("scan_id"))
+                       "price", "tp", "sl", "message")
+
+
+def sent_before(spark: SparkSession, alert_table: str, scan_id: int) -> DataFrame:
+    """Alerts that scans before ``scan_id`` wrote to the alert table."""
+    names = [f.name for f in SENT_ALERTS.fields]
+    if not exists(spark, alert_table):
+        return spark.createDataFrame([], SENT_ALERTS)
+    return spark.read.schema(ALERT_TABLE).parquet(alert_table).where(F.col("scan_id") < scan_id).select(*names)
+
+
+def next_scan_id(spark: SparkSession, alert_table: str) -> int:
+    """The id after the greatest one that has alerts in the table."""
+    if not exists(spark, alert_table):
+        return 0
+    last = spark.read.schema(ALERT_TABLE).parquet(alert_table).agg(F.max("scan_id")).first()[0]
+    return 0 if last is None else last + 1
 
 
 def _pair_base(symbol: str) -> str:
@@ -249,27 +268,27 @@ def _pair_base(symbol: str) -> str:
     return symbol[:-4] if symbol.endswith("USDT") else symbol
 
 
-def run_scan(spark: SparkSession, data_dir: str, alert_table: str, scan_id: int,
+def run_scan(spark: SparkSession, data_dir: str, alert_table: str, scan_id: int | None = None,
              symbol: str | None = None, market: str | None = None) -> DataFrame:
-    """A scheduled scan: verdicts against the stored alerts plus every alert
-    this job sent before; the sent alerts are written under ``scan_id`` (a
-    retried scan replaces its own partition).  Only sent alerts enter the
-    state, so suppressed ones change nothing.  With ``symbol`` and
+    """A scan: verdicts against the stored alerts plus every alert that earlier
+    scans sent.  A new scan takes the next free id; give ``scan_id`` to run an
+    old one again, which replaces the alerts it wrote.  Only sent alerts enter
+    the state, so suppressed ones change nothing.  With ``symbol`` and
     ``market`` only that pair is analysed, from inputs cut to it."""
     work_dir(spark)
     klines, instruments, sectors, news, sent = _inputs(spark, data_dir)
-    if exists(spark, alert_table):
-        earlier = (spark.read.schema(ALERT_TABLE).parquet(alert_table).where(F.col("scan_id") != scan_id)
-                   .select(*[f.name for f in SENT_ALERTS.fields]))
-        sent = sent.unionByName(earlier)
+    if scan_id is None:
+        scan_id = next_scan_id(spark, alert_table)
+    sent = sent.unionByName(sent_before(spark, alert_table, scan_id))
     if symbol is not None:
         pair = (F.col("symbol") == symbol) & (F.col("market") == market)
         base = _pair_base(symbol)
-        klines, instruments = klines.where(pair), instruments.where(pair)
+        klines = klines.where(pair)
+        instruments = None if instruments is None else instruments.where(pair)
         sectors, news = sectors.where(F.col("base") == base), news.where(F.col("base") == base)
         sent = sent.where((F.col("base") == base) & (F.col("market") == market))
     verdicts = materialize(scan(klines, instruments, sectors, news, sent), "scan_run")
-    write_partition(alerts_from_verdicts(verdicts, scan_id), alert_table, "scan_id")
+    replace_partition(alerts_from_verdicts(verdicts), alert_table, "scan_id", scan_id)
     return verdicts
 
 
@@ -279,14 +298,15 @@ def main(argv: list[str] | None = None) -> None:
     ap = argparse.ArgumentParser(description="Run one market scan.")
     ap.add_argument("--data-dir", required=True)
     ap.add_argument("--alerts", required=True, help="alert table folder (state across scans)")
-    ap.add_argument("--scan-id", type=int, required=True)
+    ap.add_argument("--scan-id", type=int, help="run this earlier scan again; without it the scan is a new one")
     ap.add_argument("--symbol")
     ap.add_argument("--market")
     ap.add_argument("--master", default="local[*]")
     args = ap.parse_args(argv)
     spark = build_session(args.master)
     verdicts = run_scan(spark, args.data_dir, args.alerts, args.scan_id, args.symbol, args.market)
-    verdicts.where(F.col("side").isNotNull()).select("symbol", "market", "side", "proba", "tp", "sl").show()
+    for alert in verdicts.where(F.col("side").isNotNull()).select("message").toLocalIterator():
+        print(alert.message, end="\n\n")
 
 
 if __name__ == "__main__":
@@ -309,6 +329,7 @@ h AS (
   SELECT a.alert_id, a.base, a.market, a.side, a.sent_at::TIMESTAMP AS sent_at, a.tp, a.sl, b.ts, b.high, b.low,
          row_number() OVER (PARTITION BY a.alert_id ORDER BY b.ts) AS k
   FROM a LEFT JOIN b ON b.symbol = a.symbol AND b.market = a.market AND b.ts >= a.sent_at::TIMESTAMP
+    AND b.ts < a.sent_at::TIMESTAMP + INTERVAL 4 HOUR
 ),
 f AS (
   SELECT *, CASE WHEN side = 'LONG' THEN high >= tp ELSE low <= tp END AS tp_hit,

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators.universe import (active_pairs, base_asset, fallback_universe, sector_lookup,
+from marketlens.operators.universe import (active_pairs, base_asset, fallback_universe, scan_universe, sector_lookup,
                                            watchlist_pairs)
 from marketlens.plans.candles import WATCHLIST_SQL
-from marketlens.plans.common import table
+from marketlens.plans.common import readable_catalogue, table
 
 
 def active_pair_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,15 +75,7 @@ FROM s LEFT JOIN instruments i ON i.symbol = s.symbol AND i.market = s.market
 def scan_universe_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs the scan visits in both markets; the fallback list only when the
     catalogue cannot be read at all (an empty catalogue is a valid answer)."""
-    from marketlens.operators.universe import scan_universe
-
-    sectors = table(spark, data_dir, "asset_sectors")
-    try:
-        instruments = table(spark, data_dir, "instruments")
-        instruments.limit(1).count()
-    except Exception:
-        instruments = None
-    return scan_universe(instruments, sectors)
+    return scan_universe(readable_catalogue(spark, data_dir), table(spark, data_dir, "asset_sectors"))
 
 
 SCAN_UNIVERSE_SQL = WATCHLIST_SQL

@@ -82,7 +82,8 @@ TABLES = {
 # The body of a stored news response: only the fields the sentiment and
 # post steps read.  Anything that does not parse to an object with a
 # 'results' array leaves 'results' NULL.
-NEWS_BODY = "struct<results: array<struct<id: bigint, kind: string, title: string, published_at: string>>>"
+NEWS_BODY = "struct<results: array<string>>"
+NEWS_POST = "struct<id: bigint, kind: string, title: string, published_at: string>"
 
 # A REST candle page: an array of rows, every cell kept as text so that
 # numbers sent as JSON strings and real JSON numbers decode the same way.

@@ -12,18 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.json import whole_json
 from marketlens.schemas import PAGE_PAYLOAD
 
 PAGE_SERIES = ["symbol", "market", "interval"]
 # A number written as text: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent; no spaces.
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 CELLS = 6
 
 
 def payload_rows(payload: str = "payload") -> Column:
-    """Payload parsed to rows of cell texts; NULL when it is not an array of arrays."""
-    return F.from_json(F.col(payload), PAGE_PAYLOAD)
+    """Payload parsed to rows of cell texts; NULL when it is not one whole array of arrays."""
+    return whole_json(F.col(payload), PAGE_PAYLOAD, F.lit('[["end of payload"]]'))
 
 
 def _good_cell(c: Column) -> Column:
@@ -76,8 +77,8 @@ def decode(pages: DataFrame) -> DataFrame:
         *[_num(F.get("cell", k)).alias(name) for k, name in
           enumerate(["open", "high", "low", "close", "volume"], start=1)],
         F.exists("cell", lambda x: x.isNull()).alias("_has_null"))
-    pick = F.max_by(F.struct("page_id", "open", "high", "low", "close", "volume", "_has_null"),
+    pick = F.max_by(F.struct("page_id", "fetched_at", "open", "high", "low", "close", "volume", "_has_null"),
                     F.struct("fetched_at", "page_id"))
     best = typed.groupBy(*PAGE_SERIES, "ts").agg(pick.alias("_w")).select(*PAGE_SERIES, "ts", "_w.*")
     return best.where(~F.col("_has_null")).select(*PAGE_SERIES, "ts", "open", "high", "low", "close", "volume",
-                                                  "page_id")
+                                                  "page_id", "fetched_at")

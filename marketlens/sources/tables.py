@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.schemas import TABLES
 
+#: Files that one micro-batch takes unless a job says otherwise, so that a first drain of a long backlog is many batches.
+FILES_PER_BATCH = 64
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -38,9 +41,7 @@ def read_stream(spark: SparkSession, source: str, name: str,
     data folder holding ``<name>.parquet``; in the latter case only that
     file (or the files of that dataset) is picked up.
     """
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_BATCH))
     single = table_path(source, name)
     kind = _kind(spark, single)
     if kind == "file":

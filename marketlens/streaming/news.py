@@ -8,11 +8,10 @@ table with their status, partitioned by batch id.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlens.functions.time import epoch_day
 from marketlens.schemas import NEWS_PULLS
-from marketlens.sinks.tables import read_or_empty, upsert, write_partition
+from marketlens.sinks.tables import read_or_empty, replace_partition, upsert
 from marketlens.sources.news import posts, unusable
 from marketlens.sources.tables import read_stream
 from marketlens.streaming.runner import drain, start
@@ -23,8 +22,7 @@ POST_COLUMNS = ["response_id", "base", "fetched_at", "pos", "post_id", "kind", "
 def news_batch(batch: DataFrame, batch_id: int, post_table: str, quarantine_table: str) -> None:
     batch.persist()
     try:
-        write_partition(unusable(batch).withColumn("batch_id", F.lit(batch_id).cast("long")), quarantine_table,
-                        "batch_id")
+        replace_partition(unusable(batch), quarantine_table, "batch_id", batch_id)
         upsert(posts(batch, first=None), post_table, ["response_id", "pos"], ["fetched_at"], "day",
                epoch_day("fetched_at"))
     finally:

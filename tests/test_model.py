@@ -55,3 +55,21 @@ def test_spark_training_and_sql_scoring_match_numpy(spark):
     assert np.allclose(scored["proba"].to_numpy(), expected, rtol=1e-12, atol=1e-12)
     _, _, _, _, margin = fit(x, y)
     assert np.allclose(expected, sigmoid(margin), rtol=1e-9, atol=1e-12)
+
+
+def test_every_distinct_value_can_split():
+    """One row in 2,000 distinct values decides: the threshold must fall right beside it."""
+    x = np.arange(2000.0).reshape(-1, 1)
+    y = (x[:, 0] >= 1237).astype(float)
+    _, feat, thr, _, _ = fit(x, y, BoostParams(rounds=1, max_depth=1))
+    assert feat[0] == 0 and thr[0] == 1236.5
+
+
+def test_scoring_uses_the_depth_of_the_model(spark):
+    x, y = _data(200, 5)
+    rows = [("AAA/USDT", "spot", (pd.Timestamp("2026-02-01") + pd.Timedelta(minutes=15 * i)).to_pydatetime(), "train",
+             [float(v) for v in x[i]], int(y[i])) for i in range(200)]
+    df = spark.createDataFrame(rows, "symbol string, market string, ts timestamp, role string, scaled array<double>, target int")
+    params = BoostParams(max_depth=3)
+    scored = score(df.select("symbol", "market", "ts", "scaled"), train_models(df, params)).orderBy("ts").toPandas()
+    assert np.allclose(scored["proba"].to_numpy(), sigmoid(fit(x, y, params)[4]), rtol=1e-9)

@@ -8,8 +8,8 @@ from marketlens.schemas import SENT_ALERTS
 from tests.helpers import T0, bars_frame
 
 
-def brute(bars, alert, horizon=16):
-    later = [b for b in bars if b[0] >= alert["sent_at"]][:horizon]
+def brute(bars, alert):
+    later = [b for b in bars if alert["sent_at"] <= b[0] < alert["sent_at"] + dt.timedelta(hours=4)]
     for k, (ts, high, low) in enumerate(later):
         if alert["side"] == "LONG":
             tp, sl = high >= alert["tp"], low <= alert["sl"]
@@ -35,6 +35,8 @@ def test_outcomes_match_brute_force(spark):
         (3, "AAA", "spot", T0 + step * 5 - dt.timedelta(minutes=1), "SHORT", 100.0, 85.0, 112.0, "m"),  # tp at 8
         (4, "AAA", "spot", T0 + step * 12, "LONG", 100.0, 130.0, 50.0, "m"),  # open
         (5, "AAA", "spot", T0 + step * 40, "LONG", 100.0, 130.0, 50.0, "m"),  # no bars after it
+        # its first bar opens more than four hours later, at a price that would be a profit
+        (7, "AAA", "spot", T0 - dt.timedelta(hours=5), "LONG", 100.0, 100.5, 50.0, "m"),
         (6, "AAA", "futures", T0, "LONG", 100.0, 130.0, 50.0, "m"),           # no such series
     ]
     got = {r.alert_id: r for r in alert_outcomes(with_position(b), spark.createDataFrame(alerts, SENT_ALERTS)).collect()}

@@ -36,6 +36,11 @@ def test_bad_page_isolates_its_series(spark):
         (7, "DDD/USDT", "spot", "15m", 500, t, 200, '[[1769904000000,1,2,1,1,3]'),
         (8, "EEE/USDT", "spot", "15m", 500, t, 200, '[[1769904000000,1,2,1,1]]'),
         (9, "FFF/USDT", "spot", "15m", 500, t, 200, '[[1769904000000,1,2,1,1," 2"]]'),
+        (10, "GGG/USDT", "spot", "15m", 500, t, 200, '[[1769904000000,1,2,1,1,3]]xx'),
+        (11, "HHH/USDT", "spot", "15m", 500, t, 200, "[[1769904000000,'1',2,1,1,3]]"),
+        (12, "III/USDT", "spot", "15m", 500, t, 200, '[[1769904000000,"1\\n",2,1,1,3]]'),
+        (13, "JJJ/USDT", "spot", "15m", 500, t, 200, '[[1769904000000,1,2,1,1,3]]]'),
+        (14, "KKK/USDT", "spot", "15m", 500, t, 200, '[[1769904000000,1,2,1,1,3]],[[1769904900000,1,2,1,1,3]]'),
     ]
     df = spark.createDataFrame(rows, KLINE_PAGES)
     out = {(r.symbol, r.ts.isoformat()): r for r in decode(df).collect()}
@@ -46,5 +51,5 @@ def test_bad_page_isolates_its_series(spark):
     assert ("AAA/USDT", "2026-02-01T00:30:00") not in out
     assert out[("AAA/USDT", "2026-02-01T00:00:00")].open == 1.5
     rej = {r.symbol: r for r in rejects(df).collect()}
-    assert set(rej) == {"BBB/USDT", "DDD/USDT", "EEE/USDT", "FFF/USDT"}
+    assert set(rej) == {"BBB/USDT", "DDD/USDT", "EEE/USDT", "FFF/USDT", "GGG/USDT", "HHH/USDT", "III/USDT", "JJJ/USDT", "KKK/USDT"}
     assert rej["BBB/USDT"].bad_pages == 1 and rej["BBB/USDT"].pages == 2

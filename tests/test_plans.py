@@ -33,6 +33,17 @@ def test_no_row_at_a_time_python(spark, sf001, job):
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+@pytest.mark.parametrize("job", [indicators.mfi_by_bar, indicators.obv_by_bar, indicators.bollinger_by_bar,
+                                 indicators.roc_by_bar, indicators.volume_ratio_by_bar])
+def test_window_indicators_stay_out_of_python(spark, sf001, job):
+    assert "Pandas" not in plan_of(job(spark, sf001))
+
+
+@pytest.mark.parametrize("job", [scan.latest_snapshot_by_series, levels.near_level_by_series])
+def test_the_feed_is_read_once(spark, sf001, job):
+    assert plan_of(job(spark, sf001)).count("FileScan parquet") == 1
+
+
 def test_series_are_independent(spark, sf001):
     """A series' panel does not depend on the other series in the table."""
     from marketlens.operators.indicators import indicator_panel

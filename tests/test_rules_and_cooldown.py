@@ -11,7 +11,7 @@ from marketlens.operators.profile import point_of_control, volume_profile
 from marketlens.operators.sentiment import boost, label
 from marketlens.operators.signals import entry_side, tp_percent, with_trade_levels
 from marketlens.schemas import NEWS_PULLS, SENT_ALERTS
-from marketlens.sources.news import scored_responses
+from marketlens.sources.news import scored_responses, unusable
 from tests.helpers import T0, bars_frame
 
 
@@ -70,12 +70,15 @@ def test_sentiment_votes_and_unusable_bodies(spark):
              '{"id": 6, "kind": "negative"}]}')
     rows = [(1, "AAA", t, 200, posts), (2, "BBB", t, 500, posts), (3, "CCC", t, 200, '{"results": ['),
             (4, "DDD", t, 200, "{}"), (5, "EEE", t, 200, '{"results": []}'),
-            (6, "FFF", t, 200, '{"results": [{"id": 1, "kind": "Positive"}, {"id": 2, "kind": "NEGATIVE"}]}')]
+            (6, "FFF", t, 200, '{"results": [{"id": 1, "kind": "Positive"}, {"id": 2, "kind": "NEGATIVE"}]}'),
+            (7, "GGG", t, 200, posts + " x"), (8, "HHH", t, 200, '{"results": ["a", {"id": 1, "kind": "positive"}]}')]
     df = spark.createDataFrame(rows, NEWS_PULLS)
     got = {r.base: (r.votes, r.sentiment) for r in scored_responses(df).collect()}
     assert got["AAA"][0] == 3 and abs(got["AAA"][1] - 1 / 3) < 1e-12
-    for b in "BBB", "CCC", "DDD", "EEE", "FFF":
+    for b in "BBB", "CCC", "DDD", "EEE", "FFF", "GGG":
         assert got[b] == (0, 0.0)
+    assert got["HHH"] == (1, 1.0)
+    assert [r.base for r in unusable(df).orderBy("base").collect()] == ["BBB", "CCC", "DDD", "GGG"]
     labels = spark.createDataFrame([(0.31,), (0.3,), (-0.31,), (1 / 3,)], "s double")
     assert [r[0] for r in labels.select(label(F.col("s"))).collect()] == ["positive", "neutral", "negative",
                                                                           "positive"]
