@@ -42,12 +42,13 @@ def with_position(bars: DataFrame, keys: list[str] = SERIES) -> DataFrame:
 def recent_candles(bars: DataFrame, n: int = LOOKBACK, keys: list[str] = SERIES) -> DataFrame:
     """Each series cut to its ``n`` latest bars, with position ``i`` and ``age``.
 
-    ``age`` is 1 for the newest bar.  The rank filter is planned as a
-    window group limit, applied per partition before the full sort.
+    ``age`` is 1 for the newest bar.  Both follow from one sort by time, which
+    later windows over the series reuse, and the number of bars in the series.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(F.col("ts").desc())
-    kept = bars.withColumn("age", F.row_number().over(newest_first).cast("int")).where(F.col("age") <= n)
-    return kept.withColumn("i", (F.row_number().over(by_time(keys)) - 1).cast("int"))
+    numbered = (bars.withColumn("_nth", F.row_number().over(by_time(keys)))
+                .withColumn("_bars", F.count("*").over(Window.partitionBy(*keys))))
+    kept = numbered.withColumn("age", (F.col("_bars") - F.col("_nth") + 1).cast("int")).where(F.col("age") <= n)
+    return kept.withColumn("i", (F.least(F.col("_bars"), F.lit(n)) - F.col("age")).cast("int")).drop("_nth", "_bars")
 
 
 def history_gate(bars: DataFrame, n: int = LOOKBACK, load_min: int = LOAD_MIN_BARS,
