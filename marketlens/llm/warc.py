@@ -29,6 +29,8 @@ from marketlens.session import materialize, run_dir
 FILE_BYTES = 256 << 20
 #: Ranges that are written side by side: this many, and one more for each RANGE_BYTES of payload.
 RANGES, RANGE_BYTES = 256, 1 << 30
+#: Compressed bytes that a task reads, about, once there is more for each core.
+READ_BYTES = 64 << 20
 #: Smallest payload that is worth a reference.
 LEAST_REVISIT = 100
 #: Pages carry no capture time; a fixed one keeps archives reproducible.
@@ -172,8 +174,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     if rows:
                         yield batch(rows)
 
-    files = spark.read.parquet(f"{path}/manifest").select("file")
-    return files.repartition("file").mapInArrow(read, RECORDS)
+    manifest = spark.read.parquet(f"{path}/manifest")
+    files, size = manifest.agg(F.count("*"), F.sum("bytes")).first()
+    # the list is short but names much data, so the size of the archives sets the tasks
+    tasks = min(files, spark.sparkContext.defaultParallelism + (size or 0) // READ_BYTES)
+    return manifest.select("file").repartition(max(1, tasks)).mapInArrow(read, RECORDS)
 
 
 def archive_report(spark: SparkSession, sf_dir: str) -> DataFrame:
