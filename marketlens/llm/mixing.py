@@ -26,6 +26,8 @@ from marketlens.session import materialize
 ROUNDS = 16
 #: Chunks that a source's documents are hashed into for their stream offsets.
 CHUNKS = 1024
+#: Slots that one task draws and places, about.
+TASK_SLOTS = 250_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
@@ -90,13 +92,15 @@ def _slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int) ->
             .withColumn("shards", F.ceil(F.sum("slots").over(W.partitionBy()) / shard_slots))
             .where("slots > 0"))
     run = 10_000
+    # a short row grows into many slots, so their number sets the tasks and not the bytes shuffled
+    tasks = 1 + int((targets.agg(F.sum("target")).first()[0] or 0) // (block_words * TASK_SLOTS))
     trials = (plan.select("source_no", "slots", "shards", F.explode(F.expr(f"sequence(0, (slots - 1) div {run})")).alias("run"))
-              .repartition("source_no", "run")
+              .repartition(tasks, "source_no", "run")
               .select("source_no", "shards", F.explode(F.expr(f"sequence(run * {run}, least(slots, (run + 1) * {run}) - 1)")).alias("trial")))
     draws = (trials.groupBy("source_no", F.pmod(F.xxhash64(F.lit(seed), "source_no", "trial"), "shards").alias("shard"))
              .agg(F.count("*").alias("n")))
     start = F.sum("n").over(W.partitionBy("source_no").orderBy("shard")) - F.col("n")
-    slots = (draws.withColumn("start", start).repartition("source_no", "shard")
+    slots = (draws.withColumn("start", start).repartition(tasks, "source_no", "shard")
              .select("source_no", "shard", F.explode(F.expr("sequence(start, start + n - 1)")).alias("slot"))
              .join(plan.select("source_no", "passes", "rest", "full", "blocks"), "source_no")
              .withColumn("pass", F.expr("slot div blocks")).withColumn("i", F.col("slot") % F.col("blocks")))
