@@ -92,6 +92,24 @@ def test_indicator_stream_matches_batch(spark, data_root, scratch):
     rows_equal(result, indicator_panel(clean_bars(small)), ["symbol", "market", "ts"], tol=1e-9)
 
 
+def test_a_new_bar_leaves_earlier_days_of_the_indicator_table_alone(spark, data_root, scratch):
+    feed = read_table(spark, os.path.join(data_root, "sf0.001"), "klines").where("symbol = 'ZEVA/USDT' AND interval = '15m'")
+    candles, table = f"{scratch}/candles", f"{scratch}/indicators"
+
+    def files():
+        days = [d for d in os.listdir(table) if d.startswith("day=")]
+        return {d: sorted(f for f in os.listdir(f"{table}/{d}") if f.endswith(".parquet")) for d in days}
+
+    last = clean_bars(feed).agg(F.max("ts")).first()[0]
+    newest = feed.where(F.timestamp_millis("open_time") == F.lit(last))
+    indicators.indicator_batch(feed.where(F.timestamp_millis("open_time") < F.lit(last)), 0, candles, table)
+    before = files()
+    indicators.indicator_batch(newest, 1, candles, table)
+    changed = {d for d, names in files().items() if before.get(d) != names}
+    assert len(before) > 1 and changed == {max(files())}
+    rows_equal(indicators.read_indicators(spark, scratch), indicator_panel(clean_bars(feed)), ["symbol", "market", "ts"])
+
+
 def test_ingest_ignores_session_time_zone(spark, feed, scratch):
     """Re-delivering bars under another session time zone never duplicates a bar."""
     out = os.path.join(scratch, "out")
