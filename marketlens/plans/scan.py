@@ -216,8 +216,8 @@ def scan_bars(clean: DataFrame, instruments: DataFrame | None, sectors: DataFram
         .select(*VERDICT_COLUMNS)
 
 
-def _inputs(spark: SparkSession, data_dir: str):
-    return (table(spark, data_dir, "klines"), readable_catalogue(spark, data_dir),
+def _inputs(spark: SparkSession, data_dir: str, catalogue_dir: str | None = None):
+    return (table(spark, data_dir, "klines"), readable_catalogue(spark, catalogue_dir or data_dir),
             table(spark, data_dir, "asset_sectors"), table(spark, data_dir, "news_pulls"),
             table(spark, data_dir, "sent_alerts"))
 
@@ -269,14 +269,16 @@ def _pair_base(symbol: str) -> str:
 
 
 def run_scan(spark: SparkSession, data_dir: str, alert_table: str, scan_id: int | None = None,
-             symbol: str | None = None, market: str | None = None) -> DataFrame:
+             symbol: str | None = None, market: str | None = None, catalogue_dir: str | None = None) -> DataFrame:
     """A scan: verdicts against the stored alerts plus every alert that earlier
     scans sent.  A new scan takes the next free id; give ``scan_id`` to run an
     old one again, which replaces the alerts it wrote.  Only sent alerts enter
     the state, so suppressed ones change nothing.  With ``symbol`` and
-    ``market`` only that pair is analysed, from inputs cut to it."""
+    ``market`` only that pair is analysed, from inputs cut to it.  The catalogue
+    is read from ``catalogue_dir`` if it is not kept with the other tables; while
+    it is missing or unreadable the fallback universe is scanned."""
     work_dir(spark)
-    klines, instruments, sectors, news, sent = _inputs(spark, data_dir)
+    klines, instruments, sectors, news, sent = _inputs(spark, data_dir, catalogue_dir)
     if scan_id is None:
         scan_id = next_scan_id(spark, alert_table)
     sent = sent.unionByName(sent_before(spark, alert_table, scan_id))
