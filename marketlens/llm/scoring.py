@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.session import materialize
+from marketlens.session import materialize, stage, unstage
 
 #: What a block's documents are for.  Both of the last two train the model; the
 #: weights are learned on TUNE.
@@ -79,40 +80,41 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _grams(tokens: bytes, vocabulary: bytes, order: int) -> list[np.ndarray]:
-    """Per order, the key of the n-gram that ends at each position (short ones reach over the document's start)."""
-    grams = [np.frombuffer(vocabulary, np.uint64)[np.frombuffer(tokens, np.uint32)]]
+    """Per order, the key of the n-gram that ends at each position.  One that ends at a document's start is
+    the start alone, so no context reaches into the document before."""
+    tokens = np.frombuffer(tokens, np.uint32)
+    grams = [np.frombuffer(vocabulary, np.uint64)[tokens]]
     for _ in range(order - 1):
         before = np.concatenate((BOUNDS[:1], grams[-1][:-1]))
         key = (before ^ (before >> np.uint64(29))) * MIX + grams[0]
-        grams.append((key ^ (key >> np.uint64(32))) * MIX)
+        grams.append(np.where(tokens == START, BOUNDS[START], (key ^ (key >> np.uint64(32))) * MIX))
     return grams
 
 
-def _packed(keys: np.ndarray) -> bytes:
-    """Sorted keys as differences, byte position by byte position, which leaves their high bytes zero and compressible."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers byte position by byte position, so that the zero high bytes of small ones compress."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel(), dtype=np.uint64)
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.uint64).ravel()
 
 
-def _counted(order: int, bits: int):
-    """A block's different n-grams with their counts in it, in ``2 ** bits`` ranges of keys."""
+def _counted(n: int, bits: int):
+    """A block's different n-grams of ``n`` tokens with their counts in it, in ``2 ** bits`` ranges of keys."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                for n, gram in enumerate(_grams(row["tokens"], row["vocabulary"], order), 1):
-                    keys, counts = np.unique(gram, return_counts=True)
-                    ends = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(1 << bits, dtype=np.uint64), side="right")
-                    cuts = list(zip([0, *ends[:-1]], ends, strict=True))
-                    used = [(s, a, b) for s, (a, b) in enumerate(cuts) if b > a]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([n] * len(used), pa.int32()), pa.array([s for s, _, _ in used], pa.int32()),
-                        pa.array([row["block"]] * len(used), pa.int64()), pa.array([row["role"]] * len(used), pa.int32()),
-                        pa.array([_packed(keys[a:b]) for _, a, b in used], pa.binary()),
-                        pa.array([counts[a:b].astype(np.uint32).tobytes() for _, a, b in used], pa.binary())],
-                        names=["n", "shard", "block", "role", "grams", "counts"])
+                keys, counts = np.unique(_grams(row["tokens"], row["vocabulary"], n)[-1], return_counts=True)
+                ends = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(1 << bits, dtype=np.uint64), side="right")
+                cuts = list(zip([0, *ends[:-1]], ends, strict=True))
+                used = [(s, a, b) for s, (a, b) in enumerate(cuts) if b > a]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([n] * len(used), pa.int32()), pa.array([s for s, _, _ in used], pa.int32()),
+                    pa.array([row["block"]] * len(used), pa.int64()), pa.array([row["role"]] * len(used), pa.int32()),
+                    pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in used], pa.binary()),
+                    pa.array([counts[a:b].astype(np.uint32).tobytes() for _, a, b in used], pa.binary())],
+                    names=["n", "shard", "block", "role", "grams", "counts"])
     return split
 
 
@@ -120,7 +122,7 @@ def _answer(table: pa.Table) -> pa.Table:
     """Corpus counts for every block's n-grams of one shard: in all training documents, and in those not
     used for tuning.  A row without a block has the number of different training tokens."""
     rows = table.to_pylist()
-    keys = [_unpacked(r["grams"]) for r in rows]
+    keys = [np.cumsum(_unpacked(r["grams"]), dtype=np.uint64) for r in rows]
     different, at = np.unique(np.concatenate(keys), return_inverse=True)
     counts = np.concatenate([np.frombuffer(r["counts"], np.uint32) for r in rows]).astype(np.float64)
     role = np.repeat([r["role"] for r in rows], [len(k) for k in keys])
@@ -132,29 +134,31 @@ def _answer(table: pa.Table) -> pa.Table:
     return pa.table({
         "block": pa.array([r["block"] for r in rows] + [None], pa.int64()), "n": pa.array([r["n"] for r in rows] + [None], pa.int32()),
         "shard": pa.array([r["shard"] for r in rows] + [None], pa.int32()), "types": pa.array([0] * len(rows) + [types], pa.int64()),
-        "train": pa.array([train[p].tobytes() for p in parts] + [None], pa.binary()),
-        "rest": pa.array([rest[p].tobytes() if r["role"] == TUNE else None for p, r in zip(parts, rows, strict=True)] + [None], pa.binary())})
+        "train": pa.array([_packed(train[p]) for p in parts] + [None], pa.binary()),
+        "rest": pa.array([_packed(rest[p]) if r["role"] == TUNE else None for p, r in zip(parts, rows, strict=True)] + [None], pa.binary())})
 
 
 def _estimates(block: dict, answers: list[dict], which: str, order: int, types: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per token of a block: its corpus count, the frequency class of its longest context, and the
-    estimates of all orders (column 0: uniform)."""
-    grams = _grams(block["tokens"], block["vocabulary"], order)
+    estimates of all orders (column 0: uniform).  After a context that the corpus lacks, an order's
+    estimate is that of the order below, so that every column adds up to one over all tokens."""
     token = np.frombuffer(block["tokens"], np.uint32) != START
-    found = []
-    for n, gram in enumerate(grams, 1):
-        mine = sorted((a["shard"], a[which]) for a in answers if a["n"] == n)
-        _, at = np.unique(gram, return_inverse=True)
-        found.append(np.concatenate([np.frombuffer(x, np.int64) for _, x in mine])[at])
     total = block["total"]
-    estimates = np.zeros((len(token), order + 1))
+    context = np.full(np.count_nonzero(token), total)
+    estimates = np.empty((len(context), order + 1))
     estimates[:, 0] = 1 / (types + 1)
-    estimates[:, 1] = found[0] / max(1, total)
-    context = np.full(len(token), total)
-    for n in range(1, order):
-        context = np.concatenate(([0], found[n - 1][:-1]))
-        np.divide(found[n], context, out=estimates[:, n + 1], where=context > 0)
-    return found[0][token], np.log2(context[token] + 1).astype(np.int64), estimates[token]
+    for n, gram in enumerate(_grams(block["tokens"], block["vocabulary"], order), 1):
+        mine = sorted((a["shard"], a[which]) for a in answers if a["n"] == n)
+        _, at = np.unique(gram, return_inverse=True)
+        found = np.concatenate([_unpacked(x) for _, x in mine]).astype(np.int64)[at]
+        if n == 1:
+            counts = found[token]
+            estimates[:, 1] = counts / max(1, total)
+        else:
+            context = np.concatenate(([0], before[:-1]))[token]
+            estimates[:, n] = np.where(context > 0, found[token] / np.maximum(context, 1), estimates[:, n - 1])
+        before = found
+    return counts, np.log2(context + 1).astype(np.int64), estimates
 
 
 def _weights(tuning: DataFrame, order: int, rounds: int) -> np.ndarray:
@@ -183,11 +187,24 @@ def _weights(tuning: DataFrame, order: int, rounds: int) -> np.ndarray:
     return weights
 
 
-def score_documents(docs: DataFrame, order: int = 2, rounds: int = 10) -> DataFrame:
+def _written(frame: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``frame`` written once, and its folder, with its shuffle files freed right after: those of all orders together take
+    several times the corpus's room."""
+    conf, key = frame.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key, "false")
+    conf.set(key, "true")
+    try:
+        return stage(frame, name)
+    finally:
+        conf.set(key, before)
+
+
+def score_documents(docs: DataFrame, order: int = 4, rounds: int = 10) -> DataFrame:
     """Log10 probability of every document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
-    Tokens are the words with A to Z lower-cased and an end after each text; a
-    null text counts as empty.  Documents whose crc32(doc_id) ends in 0 (and
+    A token is judged by up to ``order - 1`` tokens before it.  Tokens are the
+    words with A to Z lower-cased and an end after each text; a null text counts
+    as empty.  Documents whose crc32(doc_id) ends in 0 (and
     those without doc_id) are held out of training.  base_score is that of single
     tokens with 0.1 added to each count; score is the model's.  Every row counts
     as a document.  With nothing to train on, all tokens are equally likely.
@@ -198,8 +215,12 @@ def score_documents(docs: DataFrame, order: int = 2, rounds: int = 10) -> DataFr
     sizes = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)
     tokens = dict.fromkeys((HELD_OUT, TUNE, TRAIN), 0) | {r[0]: r[1] for r in blocks.groupBy("role").agg(F.sum(sizes)).collect()}
     bits = max(6, (sum(tokens.values()) // SHARD_TOKENS).bit_length())
-    asked = blocks.mapInArrow(_counted(order, bits), "n int, shard int, block long, role int, grams binary, counts binary")
-    answers = materialize(asked.groupBy("n", "shard").applyInArrow(_answer, "block long, n int, shard int, types long, train binary, rest binary"), "gram_counts")
+
+    def counted(n: int) -> DataFrame:
+        asked = blocks.mapInArrow(_counted(n, bits), "n int, shard int, block long, role int, grams binary, counts binary")
+        return _written(asked.groupBy("n", "shard").applyInArrow(_answer, "block long, n int, shard int, types long, train binary, rest binary"), "gram_counts")[0]
+
+    answers = reduce(DataFrame.unionByName, map(counted, range(1, order + 1)))
     types = answers.agg(F.sum("types")).first()[0] or 0
     answers = answers.where("block IS NOT NULL").drop("types")
     train = tokens[TUNE] + tokens[TRAIN]
@@ -209,16 +230,17 @@ def score_documents(docs: DataFrame, order: int = 2, rounds: int = 10) -> DataFr
         return pa.table({"classes": [classes.astype(np.uint8).tobytes()], "estimates": [estimates.astype(np.float32).tobytes()]})
 
     tuning = blocks.where(F.col("role") == TUNE)
-    tuning = materialize(tuning.groupBy("block").cogroup(answers.where("rest IS NOT NULL").drop("train").groupBy("block"))
-                         .applyInArrow(tune, "classes binary, estimates binary"), "tuning_estimates")
+    tuning, estimated = _written(tuning.groupBy("block").cogroup(answers.where("rest IS NOT NULL").drop("train").groupBy("block"))
+                      .applyInArrow(tune, "classes binary, estimates binary"), "tuning_estimates")
     weights = _weights(tuning, order, rounds)
+    unstage(docs.sparkSession, estimated)
 
     def score(_: tuple, block: pa.Table, found: pa.Table) -> pa.Table:
         row = block.to_pylist()[0] | {"total": train}
         counts, classes, estimates = _estimates(row, found.to_pylist(), "train", order, types)
         starts = np.cumsum([0, *row["lengths"][:-1]])
         base = np.log10((counts + 0.1) / (train + 0.1 * (types + 1)))
-        model = np.log10((weights[classes] * estimates).sum(axis=1))
+        model = np.log10(sum(weights[classes, n] * estimates[:, n] for n in range(order + 1)))
         return pa.table({
             "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": [row["role"] == HELD_OUT] * len(starts), "n_tokens": pa.array(row["lengths"], pa.int64()),
             "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts), "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(model, starts)})

@@ -185,6 +185,15 @@ def test_model_predicts_held_out_order(spark):
     assert held and sum(r["score"] for r in held) > 0.3 * sum(r["base_score"] for r in held)
 
 
+def test_model_uses_three_words_of_context(spark):
+    """In this made-up language three words settle the next one, and two leave it open.  A text's score does not
+    depend on the texts beside it."""
+    rows = [(i, " ".join("aaababbb"[(i + k) % 8] for k in range(60)), None, None, None, None, None, None) for i in range(400)]
+    held = [r for r in score_documents(frame(spark, rows)).collect() if r["held_out"]]
+    assert held and sum(r["score"] for r in held) > -0.15 * sum(r["n_tokens"] for r in held)
+    assert len({(r["doc_id"] % 8, round(r["score"], 9)) for r in held}) == len({r["doc_id"] % 8 for r in held}) < len(held)
+
+
 def test_archives_round_trip(spark):
     big = "<p>é</p>" * 40
     pages = [(3, "http://a/", big), (1, "http://b/\r\nX: 1%0A", big), (2, None, "small"), (4, "http://c/", "small"), (5, "u", None), (6, "v", "x" * 300_000),
