@@ -20,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,13 +56,18 @@ def fingerprint(text: str | None, words: int) -> int:
     return int(np.bitwise_or.reduce(np.where(counts * 2 > n, np.uint64(1) << BITS, np.uint64(0))))
 
 
-def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id and fingerprint (a long of the same 64 bits) of every row, written once."""
+def fingerprint_column(text: Column, words: int) -> Column:
+    """Fingerprints as longs of the same 64 bits."""
     @F.arrow_udf(T.LongType())
     def simhash(text: pa.Array) -> pa.Array:
         return pa.array(np.array([fingerprint(x.as_py(), words) for x in text], dtype=np.uint64).view(np.int64))
 
-    return materialize(docs.select("doc_id", simhash("text").alias("fingerprint")), "fingerprints")
+    return simhash(text)
+
+
+def fingerprints(docs: DataFrame, words: int) -> DataFrame:
+    """doc_id and fingerprint of every row, written once."""
+    return materialize(docs.select("doc_id", fingerprint_column(F.col("text"), words).alias("fingerprint")), "fingerprints")
 
 
 class BKForest:
@@ -152,24 +157,28 @@ def near_copies(docs: DataFrame, words: int = 3, bits: int = 2) -> DataFrame:
 
     Texts are lower-cased (A to Z) and cut into shingles of ``words`` words;
     fingerprints link at ``bits`` or fewer differing bits.  component_id is the
-    smallest doc_id reachable over links, the row's own included.  Null and
+    smallest doc_id reachable over links, the row's own included.  Different texts
+    under one doc_id are documents of their own and do not link by it.  Null and
     empty texts have fingerprint zero and link like any other.  Rows without a
     doc_id take part through others with their fingerprint only, and have no
     component if there are none.
     """
     prints = fingerprints(docs, words)
-    distinct = materialize(prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "distinct_fingerprints")
-    reached = components(near_links(distinct, bits))
-    classes = distinct.join(reached, "id", "left").select("fingerprint", F.coalesce("component_id", "id").alias("component_id"))
+    distinct = materialize(prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")), "distinct_fingerprints")
+    reached = components(near_links(distinct.select(F.col("fingerprint").alias("id"), "fingerprint"), bits))
+    reached = reached.select(F.col("id").alias("fingerprint"), F.col("component_id").alias("linked"))
+    linked = distinct.join(reached, "fingerprint", "left").withColumn("linked", F.coalesce("linked", "fingerprint"))
+    least = linked.groupBy("linked").agg(F.min("least_id").alias("component_id"))
+    classes = linked.join(least, "linked").select("fingerprint", "component_id")
     return prints.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_copies(docs: DataFrame, words: int = 3, bits: int = 2) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the
     smallest doc_id.  Rows without a doc_id stay, as do repeats of the one that stays."""
-    gone = near_copies(docs, words, bits).where("doc_id <> component_id").select(F.col("doc_id").alias("gone_id")).distinct()
-    rows = with_row(docs, doc_id=docs["doc_id"])
-    return rows.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti").select("row.*")
+    gone = near_copies(docs, words, bits).where("doc_id <> component_id").select("doc_id", "fingerprint").distinct()
+    rows = with_row(docs, doc_id=docs["doc_id"], fingerprint=fingerprint_column(docs["text"], words))
+    return rows.join(gone, ["doc_id", "fingerprint"], "left_anti").select("row.*")
 
 
 def near_copy_report(spark: SparkSession, sf_dir: str) -> DataFrame:

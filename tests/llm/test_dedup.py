@@ -70,6 +70,13 @@ def test_near_copies(spark):
     assert {r["doc_id"] for r in without_near_copies(frame(spark, rows)).collect()} == set(expected.values())
 
 
+def test_texts_that_share_a_doc_id_are_documents_of_their_own(spark):
+    texts = [(1, "red green blue"), (2, "red green blue"), (2, "one two three four"), (3, "seven eight nine ten"), (3, "five six")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert sorted(map(tuple, without_near_copies(docs).collect())) == sorted(t for t in texts if t != (2, "red green blue"))
+    assert sorted(r["component_id"] for r in near_copies(docs).collect()) == [1, 1, 2, 3, 3]
+
+
 @pytest.mark.parametrize("bits", [0, 1, 2, 3])
 def test_links_join_all_close_fingerprints(spark, bits):
     draw = np.random.default_rng(bits)
