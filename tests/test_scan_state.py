@@ -45,6 +45,17 @@ def test_streamed_scan_equals_batch_scan(spark, sf001):
             assert same, (c, a, b)
 
 
+def test_streamed_scan_without_a_catalogue_covers_the_fallback_universe(spark, sf001, scratch):
+    from marketlens.plans.universe import fallback_pair_list
+    from marketlens.streaming.scan import scan_available
+
+    for name in os.listdir(sf001):
+        if name != "instruments.parquet":
+            os.symlink(os.path.join(sf001, name), os.path.join(scratch, name))
+    found = {(r.symbol, r.market) for r in scan_available(spark, scratch, os.path.join(scratch, "out")).collect()}
+    assert found and found <= {(r.symbol, r.market) for r in fallback_pair_list(spark, sf001).collect()}
+
+
 def test_other_pairs_do_not_change_a_pair_verdict(spark, sf001, scratch):
     """The on-demand analysis of one pair is the same without any other pair's data."""
     from marketlens.plans.scan import VERDICT_COLUMNS, pair_analysis_verdict
