@@ -25,8 +25,6 @@ from pyspark.sql import types as T
 from marketlens.llm.text import ascii_lower, with_row
 from marketlens.session import materialize
 
-#: Groups of the first level, of about 100 bytes each, that are sent to all executors at most.
-BROADCAST_GROUPS = 500_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -51,9 +49,7 @@ def equal_texts(docs: DataFrame, first: int = 64, growth: int = 16) -> DataFrame
     while True:
         groups = rows.groupBy(*key).agg(F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id")).where("group_size > 1")
         groups = materialize(groups.withColumn("group", F.monotonically_increasing_id()), "radix_groups")
-        # all documents meet the first digits, which are short: while they are few, they go to the documents
-        few = width == first and groups.count() <= BROADCAST_GROUPS
-        members = rows.join(F.broadcast(groups) if few else groups, key)
+        members = rows.join(groups, key)
         if width == first:
             members = members.withColumns({"text_sha256": lower_sha256("text"), "bytes": ascii_lower("text").cast("binary")})
         equal = members.where(F.col("left") <= width).select("doc_id", "text_sha256", "keep_id", "group_size")

@@ -51,9 +51,14 @@ def best_fit(lengths: list[int], sources: list[int], copies: list[int], capacity
     return windows
 
 
-def _masks(values: pd.Series) -> list[int]:
-    """A bit for each value; none for values that occur once, which conflict with nothing."""
-    codes = pd.factorize(values.where(values.duplicated(keep=False)))[0]
+def _masks(values: pd.Series, windows: int = 0) -> list[int]:
+    """A bit for each value; none for values that occur once, which conflict with nothing.  A value that occurs more
+    often than there are ``windows`` gets several bits in turn, as few as let its items fit in that many."""
+    repeated = values.where(values.duplicated(keep=False))
+    if windows:
+        turns = repeated.groupby(repeated).transform("size").add(windows - 1) // windows
+        repeated = pd.Series(list(zip(repeated, repeated.groupby(repeated).cumcount() % turns, strict=True)), dtype=object).where(repeated.notna().to_numpy())
+    codes = pd.factorize(repeated)[0]
     return [0 if code < 0 else 1 << int(code) for code in codes]
 
 
@@ -64,12 +69,16 @@ def pack_windows(docs: DataFrame, capacity: int = 2048) -> DataFrame:
     starts at and its words.  A document longer than a window fills windows of
     its own, and what is left of it is packed like a document.  Parts are
     separated by an empty line.  Texts without words take no room and are in no
-    window.  Documents of a null source conflict with nothing but their copies.
+    window.  Documents of a null source conflict with nothing but their copies.  A
+    source with more documents than there would be full windows may be in one
+    several times, as evenly as possible.
     """
     sized = docs.select("doc_id", "source", "text", word_count(F.col("text")).alias("words")).where("words > 0")
     groups = 1 + (sized.agg(F.sum("words")).first()[0] or 0) // GROUP_WORDS
 
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
+        # pandas would turn ids beside a null into floating point, so they come as text
+        frame["doc_id"] = pd.Series([None if x is None else int(x) for x in frame["doc_id"]], index=frame.index, dtype=object)
         frame = frame.sort_values(["doc_id", "text"], ignore_index=True)
         done, parts = [], []
         for row in frame.itertuples():
@@ -85,18 +94,19 @@ def pack_windows(docs: DataFrame, capacity: int = 2048) -> DataFrame:
             else:
                 parts.append((row.Index, row.doc_id, 0, row.words, row.text))
         of = frame.iloc[[p[0] for p in parts]].reset_index(drop=True)
-        packed = best_fit([p[3] for p in parts], _masks(of["source"]), _masks(of["text"]), capacity)
+        lengths = [p[3] for p in parts]
+        packed = best_fit(lengths, _masks(of["source"], -(-sum(lengths) // capacity)), _masks(of["text"]), capacity)
         windows = done + [[parts[i][1:] for i in window] for window in packed]
         first = int(frame["packing_group"].iloc[0]) << 32
         return pd.DataFrame({
             "window_id": range(first, first + len(windows)), "n_words": [sum(p[2] for p in w) for w in windows],
-            "doc_ids": [[None if pd.isna(p[0]) else int(p[0]) for p in w] for w in windows], "starts": [[p[1] for p in w] for w in windows],
+            "doc_ids": [[p[0] for p in w] for w in windows], "starts": [[p[1] for p in w] for w in windows],
             "lengths": [[p[2] for p in w] for w in windows], "text": ["\n\n".join(p[3] for p in w) for w in windows]})
 
     group = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(groups))
-    return sized.withColumn("packing_group", group).groupBy("packing_group").applyInPandas(pack, PACKED)
+    return sized.withColumns({"packing_group": group, "doc_id": F.col("doc_id").cast("string")}).groupBy("packing_group").applyInPandas(pack, PACKED)
 
 
 def packed_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents packed into windows of 2,048 words, no two of one source or of equal text in a window."""
+    """All documents packed into windows of 2,048 words, sources spread evenly over them and equal texts kept apart."""
     return pack_windows(spark.read.parquet(f"{sf_dir}/documents.parquet"))

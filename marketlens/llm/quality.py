@@ -10,21 +10,21 @@ of one document stay together and never match another's.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.llm.text import with_row
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 #: Words sorted at once, about.
-BATCH_WORDS = 1_000_000
-MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, longest_repeat long"
+BATCH_WORDS = 250_000
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat"]
 
 
 def repeat_lengths(words: np.ndarray) -> np.ndarray:
@@ -92,24 +92,19 @@ def judge(docs: DataFrame, passage: int = 5, most_covered: int = 20, longest: in
     percent of them in repeats, and is not kept either if a single passage of
     more than ``longest`` words repeats.  Null counts as empty.
     """
-    rows = with_row(docs, doc_id=docs["doc_id"], text=docs["text"])
-    fields = [f.split() for f in MEASURES.split(", ")]
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [x or "" for x in batch.column("text").to_pylist()]
-            found, at, size = [], 0, 0
-            for i, text in enumerate(texts):
-                size += len(text) // 6 + 1
-                if size >= BATCH_WORDS or i == len(texts) - 1:
-                    found += _measure(texts[at:i + 1], passage)
-                    at, size = i + 1, 0
-            columns = np.array(found, np.int64).reshape(-1, len(fields)).T
-            kept = [batch.column(c) for c in ("row", "doc_id")]
-            yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, columns)], names=["row", "doc_id", *(f[0] for f in fields)])
-
-    row_type = rows.schema["row"].dataType.simpleString()
-    measured = rows.mapInArrow(measure, f"row {row_type}, doc_id {rows.schema['doc_id'].dataType.simpleString()}, {MEASURES}")
+    @F.arrow_udf(T.StructType([T.StructField(name, T.LongType()) for name in MEASURES]))
+    def measure(text: pa.Array) -> pa.Array:
+        found, waiting, size = [], [], 0
+        for t in text:
+            waiting.append(t.as_py() or "")
+            size += len(waiting[-1]) // 6 + 1
+            if size >= BATCH_WORDS:
+                found += _measure(waiting, passage)
+                waiting, size = [], 0
+        found += _measure(waiting, passage)
+        return pa.StructArray.from_arrays([pa.array(c) for c in np.array(found, np.int64).reshape(-1, len(MEASURES)).T], MEASURES)
+
+    measured = with_row(docs, doc_id=docs["doc_id"], found=measure(docs["text"])).select("row", "doc_id", "found.*")
     failed = (F.col("n_words") < fewest_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * most_covered)
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("longest_repeat") <= longest))
 

@@ -31,9 +31,9 @@ from marketlens.session import materialize, stage, unstage
 #: weights are learned on TUNE.
 HELD_OUT, TUNE, TRAIN = 0, 1, 2
 #: Words in a block, about.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 #: Tokens whose n-grams one shard counts, about, once there are more than 64 shards' worth.
-SHARD_TOKENS = 1 << 24
+SHARD_TOKENS = 1 << 22
 START, END = 0, 1
 BOUNDS = np.array([xxhash.xxh64_intdigest(b" start"), xxhash.xxh64_intdigest(b" end")], np.uint64)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -79,16 +79,17 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block(role)
 
 
-def _grams(tokens: bytes, vocabulary: bytes, order: int) -> list[np.ndarray]:
-    """Per order, the key of the n-gram that ends at each position.  One that ends at a document's start is
+def _grams(tokens: bytes, vocabulary: bytes, order: int) -> Iterator[np.ndarray]:
+    """Order by order, the key of the n-gram that ends at each position.  One that ends at a document's start is
     the start alone, so no context reaches into the document before."""
     tokens = np.frombuffer(tokens, np.uint32)
-    grams = [np.frombuffer(vocabulary, np.uint64)[tokens]]
+    first = gram = np.frombuffer(vocabulary, np.uint64)[tokens]
+    yield gram
     for _ in range(order - 1):
-        before = np.concatenate((BOUNDS[:1], grams[-1][:-1]))
-        key = (before ^ (before >> np.uint64(29))) * MIX + grams[0]
-        grams.append(np.where(tokens == START, BOUNDS[START], (key ^ (key >> np.uint64(32))) * MIX))
-    return grams
+        before = np.concatenate((BOUNDS[:1], gram[:-1]))
+        key = (before ^ (before >> np.uint64(29))) * MIX + first
+        gram = np.where(tokens == START, BOUNDS[START], (key ^ (key >> np.uint64(32))) * MIX)
+        yield gram
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -105,7 +106,8 @@ def _counted(n: int, bits: int):
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys, counts = np.unique(_grams(row["tokens"], row["vocabulary"], n)[-1], return_counts=True)
+                *_, gram = _grams(row["tokens"], row["vocabulary"], n)
+                keys, counts = np.unique(gram, return_counts=True)
                 ends = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(1 << bits, dtype=np.uint64), side="right")
                 cuts = list(zip([0, *ends[:-1]], ends, strict=True))
                 used = [(s, a, b) for s, (a, b) in enumerate(cuts) if b > a]
@@ -138,27 +140,36 @@ def _answer(table: pa.Table) -> pa.Table:
         "rest": pa.array([_packed(rest[p]) if r["role"] == TUNE else None for p, r in zip(parts, rows, strict=True)] + [None], pa.binary())})
 
 
-def _estimates(block: dict, answers: list[dict], which: str, order: int, types: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per token of a block: its corpus count, the frequency class of its longest context, and the
-    estimates of all orders (column 0: uniform).  After a context that the corpus lacks, an order's
-    estimate is that of the order below, so that every column adds up to one over all tokens."""
-    token = np.frombuffer(block["tokens"], np.uint32) != START
-    total = block["total"]
-    context = np.full(np.count_nonzero(token), total)
-    estimates = np.empty((len(context), order + 1))
-    estimates[:, 0] = 1 / (types + 1)
+def _corpus_counts(block: dict, answers: list[dict], which: str, order: int) -> list[np.ndarray]:
+    """Order by order, the corpus count of the n-gram that ends at each position of a block."""
+    found = []
     for n, gram in enumerate(_grams(block["tokens"], block["vocabulary"], order), 1):
         mine = sorted((a["shard"], a[which]) for a in answers if a["n"] == n)
-        _, at = np.unique(gram, return_inverse=True)
-        found = np.concatenate([_unpacked(x) for _, x in mine]).astype(np.int64)[at]
-        if n == 1:
-            counts = found[token]
-            estimates[:, 1] = counts / max(1, total)
-        else:
-            context = np.concatenate(([0], before[:-1]))[token]
-            estimates[:, n] = np.where(context > 0, found[token] / np.maximum(context, 1), estimates[:, n - 1])
-        before = found
-    return counts, np.log2(context + 1).astype(np.int64), estimates
+        at = np.unique(gram, return_inverse=True)[1]
+        found.append(np.concatenate([_unpacked(x) for _, x in mine]).view(np.int64)[at])
+    return found
+
+
+def _context(found: list[np.ndarray], n: int, token: np.ndarray, total: int) -> np.ndarray:
+    """Per token, the count of the ``n`` tokens before it; ``total`` for none."""
+    return np.concatenate(([0], found[n - 1][:-1]))[token] if n else np.full(np.count_nonzero(token), total)
+
+
+def _classes(found: list[np.ndarray], token: np.ndarray, total: int) -> np.ndarray:
+    """Per token, the frequency class of its longest context."""
+    return np.log2(_context(found, len(found) - 1, token, total) + 1).astype(np.uint8)
+
+
+def _estimates(found: list[np.ndarray], token: np.ndarray, total: int, types: int) -> Iterator[np.ndarray]:
+    """Per token, the estimates of all orders, one order at a time and a uniform one first.  After a context that
+    the corpus lacks, an order's estimate is that of the order below, so that every estimate adds up to one over all
+    tokens."""
+    yield np.full(np.count_nonzero(token), 1 / (types + 1))
+    estimate = np.zeros(np.count_nonzero(token))
+    for n, counts in enumerate(found):
+        context = _context(found, n, token, total)
+        estimate = np.where(context > 0, counts[token] / np.maximum(context, 1), estimate)
+        yield estimate
 
 
 def _weights(tuning: DataFrame, order: int, rounds: int) -> np.ndarray:
@@ -225,9 +236,14 @@ def score_documents(docs: DataFrame, order: int = 4, rounds: int = 10) -> DataFr
     answers = answers.where("block IS NOT NULL").drop("types")
     train = tokens[TUNE] + tokens[TRAIN]
 
-    def tune(_: tuple, block: pa.Table, found: pa.Table) -> pa.Table:
-        _, classes, estimates = _estimates(block.to_pylist()[0] | {"total": tokens[TRAIN]}, found.to_pylist(), "rest", order, types)
-        return pa.table({"classes": [classes.astype(np.uint8).tobytes()], "estimates": [estimates.astype(np.float32).tobytes()]})
+    def tune(_: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        token = np.frombuffer(row["tokens"], np.uint32) != START
+        found = _corpus_counts(row, answers.to_pylist(), "rest", order)
+        estimates = np.empty((np.count_nonzero(token), order + 1), np.float32)
+        for n, estimate in enumerate(_estimates(found, token, tokens[TRAIN], types)):
+            estimates[:, n] = estimate
+        return pa.table({"classes": [_classes(found, token, tokens[TRAIN]).tobytes()], "estimates": [estimates.tobytes()]})
 
     tuning = blocks.where(F.col("role") == TUNE)
     tuning, estimated = _written(tuning.groupBy("block").cogroup(answers.where("rest IS NOT NULL").drop("train").groupBy("block"))
@@ -235,15 +251,19 @@ def score_documents(docs: DataFrame, order: int = 4, rounds: int = 10) -> DataFr
     weights = _weights(tuning, order, rounds)
     unstage(docs.sparkSession, estimated)
 
-    def score(_: tuple, block: pa.Table, found: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0] | {"total": train}
-        counts, classes, estimates = _estimates(row, found.to_pylist(), "train", order, types)
-        starts = np.cumsum([0, *row["lengths"][:-1]])
+    def score(_: tuple, block: pa.Table, answers: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        token = np.frombuffer(row["tokens"], np.uint32) != START
+        found = _corpus_counts(row, answers.to_pylist(), "train", order)
+        classes, model = _classes(found, token, train), 0
+        for n, estimate in enumerate(_estimates(found, token, train, types)):
+            model = model + weights[classes, n] * estimate
+        counts, starts = found[0][token], np.cumsum([0, *row["lengths"][:-1]])
         base = np.log10((counts + 0.1) / (train + 0.1 * (types + 1)))
-        model = np.log10(sum(weights[classes, n] * estimates[:, n] for n in range(order + 1)))
         return pa.table({
             "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": [row["role"] == HELD_OUT] * len(starts), "n_tokens": pa.array(row["lengths"], pa.int64()),
-            "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts), "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(model, starts)})
+            "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts), "base_score": np.add.reduceat(base, starts),
+            "score": np.add.reduceat(np.log10(model), starts)})
 
     scored = blocks.groupBy("block").cogroup(answers.drop("rest").groupBy("block")).applyInArrow(score, SCORES)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(train).cast("long").alias("train_tokens"), "base_score", "score")

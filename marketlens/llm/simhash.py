@@ -66,8 +66,9 @@ def fingerprint_column(text: Column, words: int) -> Column:
 
 
 def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id and fingerprint of every row, written once."""
-    return materialize(docs.select("doc_id", fingerprint_column(F.col("text"), words).alias("fingerprint")), "fingerprints")
+    """doc_id, fingerprint and a hash of the text of every row, written once."""
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint_column(F.col("text"), words).alias("fingerprint"))
+    return materialize(rows, "fingerprints")
 
 
 class BKForest:
@@ -153,7 +154,7 @@ def near_links(prints: DataFrame, bits: int) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, words: int = 3, bits: int = 2) -> DataFrame:
-    """Every row's fingerprint and group of near copies: doc_id, fingerprint, component_id.
+    """Every row's fingerprint and group of near copies: doc_id, text_hash, fingerprint, component_id.
 
     Texts are lower-cased (A to Z) and cut into shingles of ``words`` words;
     fingerprints link at ``bits`` or fewer differing bits.  component_id is the
@@ -170,15 +171,15 @@ def near_copies(docs: DataFrame, words: int = 3, bits: int = 2) -> DataFrame:
     linked = distinct.join(reached, "fingerprint", "left").withColumn("linked", F.coalesce("linked", "fingerprint"))
     least = linked.groupBy("linked").agg(F.min("least_id").alias("component_id"))
     classes = linked.join(least, "linked").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return prints.join(classes, "fingerprint", "left").select("doc_id", "text_hash", "fingerprint", "component_id")
 
 
 def without_near_copies(docs: DataFrame, words: int = 3, bits: int = 2) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the
     smallest doc_id.  Rows without a doc_id stay, as do repeats of the one that stays."""
-    gone = near_copies(docs, words, bits).where("doc_id <> component_id").select("doc_id", "fingerprint").distinct()
-    rows = with_row(docs, doc_id=docs["doc_id"], fingerprint=fingerprint_column(docs["text"], words))
-    return rows.join(gone, ["doc_id", "fingerprint"], "left_anti").select("row.*")
+    gone = near_copies(docs, words, bits).where("doc_id <> component_id").select("doc_id", "text_hash").distinct()
+    rows = with_row(docs, doc_id=docs["doc_id"], text_hash=F.xxhash64(docs["text"]))
+    return rows.join(gone, ["doc_id", "text_hash"], "left_anti").select("row.*")
 
 
 def near_copy_report(spark: SparkSession, sf_dir: str) -> DataFrame:

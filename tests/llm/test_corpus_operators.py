@@ -107,19 +107,34 @@ def test_packed_windows_hold_every_word_once(spark):
     rows = corpus()
     texts, source = {r[0]: _words(r[1]) for r in rows}, {r[0]: r[3] for r in rows}
     taken = defaultdict(list)
+    rest = [(source[i], len(x) % 100) for i, x in texts.items() if len(x) % 100]
+    # a source is in a window more than once only if it has more documents than there would be full windows
+    most = {s: math.ceil(n / math.ceil(sum(size for _, size in rest) / 100)) for s, n in Counter(s for s, _ in rest).items()}
     windows = pack_windows(frame(spark, rows), capacity=100).collect()
     for w in windows:
         parts = list(zip(w["doc_ids"], w["starts"], w["lengths"], strict=True))
         assert sum(n for _, _, n in parts) == w["n_words"] <= 100
         assert _words(w["text"]) == [x for i, at, n in parts for x in texts[i][at:at + n]]
-        named = [source[i] for i, _, _ in parts if source[i] is not None]
-        assert len(named) == len(set(named))
+        named = Counter(source[i] for i, _, _ in parts if source[i] is not None)
+        assert all(n <= most[s] for s, n in named.items())
         for i, at, n in parts:
             taken[i] += range(at, at + n)
     assert {i: sorted(x) for i, x in taken.items()} == {i: list(range(len(x))) for i, x in texts.items() if x}
     assert len({w["window_id"] for w in windows}) == len(windows)
 
 
+def test_windows_are_well_filled_when_one_source_dominates(spark):
+    docs = frame(spark, [(i, f"w{i} " * (5 + i % 30), None, "web" if i % 10 else "books", None, "r", i, None) for i in range(600)])
+    sizes = [r["n_words"] for r in pack_windows(docs, capacity=100).collect()]
+    assert sum(sizes) / len(sizes) > 80
+
+
+def test_large_ids_stay_exact_beside_a_null_one(spark):
+    ids = [(1 << 60) + 1, (1 << 60) + 3, None]
+    docs = frame(spark, [(i, f"text {n} here", None, None, None, "r", n, None) for n, i in enumerate(ids)])
+    assert Counter(i for r in pack_windows(docs).collect() for i in r["doc_ids"]) == Counter(ids)
+
+
 def test_repeat_lengths():
     draw = np.random.default_rng(1)
     for _ in range(60):
@@ -214,6 +229,52 @@ def test_archives_are_reproducible(spark):
     assert first == second
 
 
+def _interpolated(texts, order, rounds):
+    """Log10 probability of every text under a deleted interpolation of n-gram estimates, one token at a time."""
+    fold = {i: zlib.crc32(str(i).encode()) % 10 for i in texts}
+    tokens = {i: [*lowered(t).split(), None] for i, t in texts.items()}
+
+    def counted(keep):
+        grams = Counter()
+        for i, own in tokens.items():
+            if keep(fold[i]):
+                padded = ["start", *own]
+                grams.update(tuple(padded[max(0, at - n + 1):at + 1]) for at in range(len(padded)) for n in range(1, order + 1) if at - n + 1 >= 0)
+                grams[()] += len(own)
+        return grams
+
+    types = len({w for i, own in tokens.items() if fold[i] for w in own})
+
+    def estimates(own, grams):
+        padded = ["start", *own]
+        for at in range(1, len(padded)):
+            found = [1 / (types + 1)]
+            for n in range(1, order + 1):
+                context = tuple(padded[max(0, at - n + 1):at])
+                times = grams[context]
+                found.append(grams[(*context, padded[at])] / times if times else found[-1] if n > 1 else 0)
+            yield int(math.log2(grams[tuple(padded[max(0, at - order + 1):at])] + 1)), found
+
+    weights = np.full((64, order + 1), 1 / (order + 1))
+    rest = counted(lambda f: f > 1)
+    tuning = [e for i, own in tokens.items() if fold[i] == 1 for e in estimates(own, rest)]
+    for _ in range(rounds):
+        shares = np.ones_like(weights)
+        for kind, found in tuning:
+            shares[kind] += weights[kind] * found / (weights[kind] @ found)
+        weights = shares / shares.sum(axis=1, keepdims=True)
+    grams = counted(lambda f: f > 0)
+    return {i: sum(math.log10(weights[kind] @ found) for kind, found in estimates(own, grams)) for i, own in tokens.items()}
+
+
+@pytest.mark.parametrize("order", [1, 2, 4])
+def test_scores_equal_interpolation_token_by_token(spark, order):
+    rows = corpus(150)
+    expected = _interpolated({r[0]: r[1] for r in rows}, order, 4)
+    found = {r["doc_id"]: r["score"] for r in score_documents(frame(spark, rows), order=order, rounds=4).collect()}
+    assert found == pytest.approx(expected, rel=1e-4)
+
+
 @pytest.mark.parametrize("step", [mixed_documents, into_shards, pack_windows, judge, find_secrets, score_documents])
 def test_empty_table(spark, step):
     assert step(frame(spark, [])).count() == 0
