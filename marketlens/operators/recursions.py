@@ -41,7 +41,7 @@ def macd(close: np.ndarray, fast: int = 12, slow: int = 26) -> np.ndarray:
     return out
 
 
-def _ratio(a: np.ndarray, b: np.ndarray, where_zero: float) -> np.ndarray:
+def ratio(a: np.ndarray, b: np.ndarray, where_zero: float) -> np.ndarray:
     """a / b, and ``where_zero`` where b is 0."""
     return np.divide(a, b, out=np.full(len(a), where_zero), where=b != 0)
 
@@ -49,7 +49,7 @@ def _ratio(a: np.ndarray, b: np.ndarray, where_zero: float) -> np.ndarray:
 def rsi(close: np.ndarray, n: int = 14) -> np.ndarray:
     d = np.diff(close, prepend=close[:1])
     gain, loss = ewm(np.maximum(d, 0.0), 1.0 / n), ewm(np.maximum(-d, 0.0), 1.0 / n)
-    out = 100.0 - 100.0 / (1.0 + _ratio(gain, loss, np.inf))
+    out = 100.0 - 100.0 / (1.0 + ratio(gain, loss, np.inf))
     out[: n - 1] = np.nan
     return out
 
@@ -71,10 +71,10 @@ def adx(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 14) -> np
     """Average directional index; 0.0 before bar 2n - 1, and 0 for any zero divisor."""
     up, down = np.diff(high, prepend=high[:1]), -np.diff(low, prepend=low[:1])
     tr = wilder(true_range(high, low, close), n, 1)
-    plus = 100.0 * _ratio(wilder(np.where((up > down) & (up > 0), up, 0.0), n, 1), tr, 0.0)
-    minus = 100.0 * _ratio(wilder(np.where((down > up) & (down > 0), down, 0.0), n, 1), tr, 0.0)
+    plus = 100.0 * ratio(wilder(np.where((up > down) & (up > 0), up, 0.0), n, 1), tr, 0.0)
+    minus = 100.0 * ratio(wilder(np.where((down > up) & (down > 0), down, 0.0), n, 1), tr, 0.0)
     # the ratio first keeps dx (and so adx) within [0, 100]
-    dx = 100.0 * _ratio(np.abs(plus - minus), plus + minus, 0.0)
+    dx = 100.0 * ratio(np.abs(plus - minus), plus + minus, 0.0)
     return np.nan_to_num(wilder(dx, n, n))
 
 
@@ -88,6 +88,8 @@ def cci(high: np.ndarray, low: np.ndarray, close: np.ndarray, n: int = 20) -> np
     win = np.lib.stride_tricks.sliding_window_view(typ, n)
     mean = win.sum(axis=1) / n
     md = np.abs(win - mean[:, None]).sum(axis=1) / n
+    # rounding leaves a flat frame a tiny deviation from its own mean
+    md[win.min(axis=1) == win.max(axis=1)] = 0.0
     with np.errstate(divide="ignore", invalid="ignore"):
         val = (typ[n - 1:] - mean) / (0.015 * md)
     out[n - 1:] = np.where(md != 0, val, np.nan)

@@ -92,7 +92,7 @@ def feature_table_rows(spark, data_dir):
 # Row-frame indicators over positioned clean bars, in DuckDB.
 NATIVE_INDICATORS_SQL = f"""
 SELECT symbol, market, ts, i, open, high, low, close, volume,
-  CASE WHEN i >= 19 AND md <> 0 THEN (typ - typ_m) / (0.015::DOUBLE * md) END AS cci,
+  CASE WHEN i >= 19 AND md <> 0 AND list_min(typ_win) <> list_max(typ_win) THEN (typ - typ_m) / (0.015::DOUBLE * md) END AS cci,
   CASE WHEN i >= 13 AND p + n <> 0 THEN 100.0::DOUBLE * (p / (p + n)) END AS mfi,
   obv,
   CASE WHEN i >= 19 THEN bb_m + 2.0::DOUBLE * bb_sd END AS bb_high,

@@ -1,6 +1,7 @@
 """Streams over out-of-order micro-batch files, with a restart and a replayed batch,
 end equal to the batch jobs."""
 
+import datetime
 import os
 import time
 
@@ -110,6 +111,26 @@ def test_a_new_bar_leaves_earlier_days_of_the_indicator_table_alone(spark, data_
     rows_equal(indicators.read_indicators(spark, scratch), indicator_panel(clean_bars(feed)), ["symbol", "market", "ts"])
 
 
+def test_new_bars_need_no_stored_history(spark, data_root, scratch):
+    """The later batch gets a candle table of its own, which holds nothing but its bars."""
+    feed = read_table(spark, os.path.join(data_root, "sf0.001"), "klines").where("interval = '15m'")
+    opened = F.timestamp_millis("open_time")
+    starts = feed.groupBy("symbol", "market").agg(F.min(opened).alias("first"))
+    cut = starts.agg(F.max("first")).first()[0] + datetime.timedelta(days=1, hours=5)
+    table = f"{scratch}/indicators"
+    indicators.indicator_batch(feed.where(opened < F.lit(cut)), 0, f"{scratch}/old", table)
+    indicators.indicator_batch(feed.where(opened >= F.lit(cut)), 1, f"{scratch}/new", table)
+    rows_equal(indicators.read_indicators(spark, scratch), indicator_panel(clean_bars(feed)), ["symbol", "market", "ts"])
+
+
+def test_repeated_indicator_batch_changes_nothing(spark, data_root, scratch):
+    feed = read_table(spark, os.path.join(data_root, "sf0.001"), "klines").where("symbol = 'ZEVA/USDT' AND interval = '15m'")
+    half = feed.agg(F.percentile("open_time", 0.5)).first()[0]
+    for batch_id, part in ((0, "<"), (1, ">="), (1, ">="), (2, "<")):
+        indicators.indicator_batch(feed.where(f"open_time {part} {half}"), batch_id, f"{scratch}/candles", f"{scratch}/indicators")
+    rows_equal(indicators.read_indicators(spark, scratch), indicator_panel(clean_bars(feed)), ["symbol", "market", "ts"])
+
+
 def test_ingest_ignores_session_time_zone(spark, feed, scratch):
     """Re-delivering bars under another session time zone never duplicates a bar."""
     out = os.path.join(scratch, "out")
