@@ -66,6 +66,17 @@ SENT_ALERTS = T.StructType([
     T.StructField("message", T.StringType()),
 ])
 
+KLINE_ARCHIVES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("market", T.StringType()),
+    T.StructField("interval", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("sha256", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 # The alert table a scan appends to: the stored-alert columns plus the scan
 # (or micro-batch) that sent the alert, which is also its partition.
 ALERT_TABLE = T.StructType(list(SENT_ALERTS.fields) + [T.StructField("scan_id", T.LongType())])
@@ -77,6 +88,7 @@ TABLES = {
     "asset_sectors": ASSET_SECTORS,
     "news_pulls": NEWS_PULLS,
     "sent_alerts": SENT_ALERTS,
+    "kline_archives": KLINE_ARCHIVES,
 }
 
 # The body of a stored news response: only the fields the sentiment and

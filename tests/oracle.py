@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["klines", "kline_pages", "instruments", "asset_sectors", "news_pulls", "sent_alerts"]
+TABLES = ["klines", "kline_pages", "instruments", "asset_sectors", "news_pulls", "sent_alerts", "kline_archives"]
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
