@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.bars import by_series
+from marketlens.operators.chunks import chunked_panel
 from marketlens.operators.indicators import (RECURSIVE, feature_rows, indicator_panel, with_native_indicators,
                                              with_recursive_indicators)
 from marketlens.plans.common import bars
@@ -19,6 +20,11 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicator_panel(bars(spark, data_dir))
 
 
+def long_history_panel(spark, data_dir) -> DataFrame:
+    """Every indicator and the hour at every clean bar, each series in chunks of 30 days side by side."""
+    return chunked_panel(bars(spark, data_dir))
+
+
 def _columns(spark, data_dir, cols) -> DataFrame:
     """Some indicators alone: those that windows express never leave the JVM,
     and the others get only the prices they read."""

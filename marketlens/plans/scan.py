@@ -73,15 +73,21 @@ def liquid_pair_snapshot_by_series(spark: SparkSession, data_dir: str) -> DataFr
 
 # ---------------------------------------------------------------- every-bar rules
 
-def signal_candidate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bars past the history and liquidity gates that meet every entry
+def entry_candidates(clean: DataFrame) -> DataFrame:
+    """Clean bars past the history and liquidity gates that meet every entry
     condition except model confidence."""
-    panel = signal_panel(bars(spark, data_dir))
+    panel = signal_panel(clean)
     gated = panel.where((F.col("i") >= ANALYSE_MIN_BARS - 1) & (F.col("vol_24h") >= F.lit(5_000_000.0)))
     return (gated.withColumn("candidate", entry_side()).where(F.col("candidate").isNotNull())
             .select(*SERIES, "ts", "candidate", "price", "rsi", "vol_ratio"))
 
 
+def signal_candidate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars past the history and liquidity gates that meet every entry
+    condition except model confidence."""
+    return entry_candidates(bars(spark, data_dir))
+
+
 def cooldown_gate_by_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each USDT-series bar against the last alert sent for its (base, market)."""
     b = usdt_series(bars(spark, data_dir))
