@@ -32,7 +32,7 @@ from marketlens.session import materialize, stage, unstage
 HELD_OUT, TUNE, TRAIN = 0, 1, 2
 #: Words in a block, about.
 BLOCK_WORDS = 1_000_000
-#: Tokens whose n-grams one shard counts, about, once there are more than 64 shards' worth.
+#: Tokens whose n-grams one shard counts, about, once there are more than 128 shards' worth.
 SHARD_TOKENS = 1 << 22
 START, END = 0, 1
 BOUNDS = np.array([xxhash.xxh64_intdigest(b" start"), xxhash.xxh64_intdigest(b" end")], np.uint64)
@@ -225,7 +225,7 @@ def score_documents(docs: DataFrame, order: int = 4, rounds: int = 10) -> DataFr
     blocks = materialize(docs.select(F.col("doc_id").cast("long"), "text", role.alias("role")).mapInArrow(_blocks, BLOCKS), "token_blocks")
     sizes = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)
     tokens = dict.fromkeys((HELD_OUT, TUNE, TRAIN), 0) | {r[0]: r[1] for r in blocks.groupBy("role").agg(F.sum(sizes)).collect()}
-    bits = max(6, (sum(tokens.values()) // SHARD_TOKENS).bit_length())
+    bits = max(7, (sum(tokens.values()) // SHARD_TOKENS).bit_length())
 
     def counted(n: int) -> DataFrame:
         asked = blocks.mapInArrow(_counted(n, bits), "n int, shard int, block long, role int, grams binary, counts binary")
