@@ -31,7 +31,7 @@ from marketlens.session import materialize, stage, unstage
 #: weights are learned on TUNE.
 HELD_OUT, TUNE, TRAIN = 0, 1, 2
 #: Words in a block, about.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 400_000
 #: Tokens whose n-grams one shard counts, about, once there are more than 128 shards' worth.
 SHARD_TOKENS = 1 << 22
 START, END = 0, 1
