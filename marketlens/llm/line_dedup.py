@@ -1,8 +1,9 @@
 """Remove lines that many documents share.
 
 How many documents hold a line is kept in runs: tables of line hashes with
-counts, sorted by hash.  Each batch of documents is anti-joined with the lines
-that a run already knows to be common, and the rest is added as a run of its own.
+counts, in buckets sorted by hash.  Each batch of documents is merge-anti-joined
+with the lines that a run already knows to be common, bucket by bucket, so that
+runs are never shuffled again, and the rest is added as a run of its own.
 When a level has enough runs they are merged into one of the next level, so a
 growing corpus is counted without ever recounting what came before.  At the end
 the documents lose the lines that are common over all runs.
@@ -11,6 +12,8 @@ the documents lose the lines that are common over all runs.
 from __future__ import annotations
 
 import hashlib
+import uuid
+from functools import reduce
 
 import pyarrow as pa
 import xxhash
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.llm.text import with_row
-from marketlens.session import materialize, stage, unstage
+from marketlens.session import materialize, run_dir, unstage
 
 SPACES = b" \t\n\v\f\r"
 #: Runs of a level that are merged into one of the next.
@@ -56,37 +59,53 @@ def without_lines(text: pa.Array, common: pa.Array) -> pa.Array:
 
 
 class LineRuns:
-    """Sorted runs of (key, documents), level by level, in the shared work folder."""
+    """Sorted runs of (key, documents), level by level: bucketed tables in the shared work folder."""
 
     def __init__(self, spark: SparkSession, min_documents: int):
         self.spark, self.min_documents = spark, min_documents
-        self.levels: list[list[tuple[DataFrame, str]]] = []
+        # as many buckets as a shuffle has partitions, so that a batch's counts meet them as they are
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.levels: list[list[tuple[str, str]]] = []
 
-    def _runs(self) -> list[DataFrame]:
-        return [run for level in self.levels for run, _ in level]
+    def _merged(self, runs: list[tuple[str, str]]) -> DataFrame:
+        # read as plain files: over a union of bucketed tables, Spark 4.1 returned sums that missed rows of the same key
+        rows = [self.spark.read.schema("key binary, documents long").parquet(path) for _, path in runs]
+        return reduce(DataFrame.unionByName, rows).groupBy("key").agg(F.sum("documents").alias("documents"))
 
-    def _merged(self, runs: list[DataFrame]) -> DataFrame:
-        every = runs[0]
-        for run in runs[1:]:
-            every = every.unionByName(run)
-        return every.groupBy("key").agg(F.sum("documents").alias("documents"))
+    def _runs(self) -> list[tuple[str, str]]:
+        return [run for level in self.levels for run in level]
+
+    def unsettled(self, keys: DataFrame) -> DataFrame:
+        """Counts of a batch's lines that no run knows to be common yet."""
+        counts = keys.groupBy("key").agg(F.count("*").alias("documents"))
+        for name, _ in self._runs():
+            counts = counts.join(self.spark.table(name).where(F.col("documents") >= self.min_documents).hint("merge"), "key", "left_anti")
+        return counts
 
     def add(self, keys: DataFrame) -> None:
         """Count a batch: ``keys`` has one row (key) for each line of each document."""
-        counts = keys.groupBy("key").agg(F.count("*").alias("documents"))
-        for run in self._runs():
-            counts = counts.join(run.where(F.col("documents") >= self.min_documents), "key", "left_anti")
-        self._store(counts, 0)
+        self._store(self.unsettled(keys), 0)
 
     def _store(self, counts: DataFrame, level: int) -> None:
         if level == len(self.levels):
             self.levels.append([])
-        self.levels[level].append(stage(counts.sortWithinPartitions("key"), "line_run"))
+        name, path = f"line_run_{uuid.uuid4().hex}", run_dir(self.spark, "line_run")
+        counts.write.bucketBy(self.buckets, "key").sortBy("key").option("path", path).saveAsTable(name)
+        self.levels[level].append((name, path))
         if len(self.levels[level]) == FANOUT:
             old, self.levels[level] = self.levels[level], []
-            self._store(self._merged([run for run, _ in old]), level + 1)
-            for _, path in old:
-                unstage(self.spark, path)
+            self._store(self._merged(old), level + 1)
+            self._drop(old)
+
+    def _drop(self, runs: list[tuple[str, str]]) -> None:
+        for name, path in runs:
+            self.spark.sql(f"DROP TABLE {name}")
+            unstage(self.spark, path)
+
+    def close(self) -> None:
+        """Remove all runs."""
+        self._drop(self._runs())
+        self.levels = []
 
     def common(self) -> DataFrame:
         """Keys that at least ``min_documents`` documents hold."""
@@ -108,6 +127,7 @@ def without_common_lines(docs: DataFrame, min_documents: int = 10, batches: int
     for i in range(batches):
         runs.add(lines.where(F.col("batch") == i).select(F.explode("keys").alias("key")))
     common = materialize(runs.common(), "common_lines")
+    runs.close()
     # which of a document's lines are common: they depend on the line alone, so rows that share a doc_id may share the list
     found = (lines.select("doc_id", F.explode("keys").alias("key")).join(common, "key", "left_semi")
              .groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_set("key").alias("common")))

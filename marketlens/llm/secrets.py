@@ -41,6 +41,8 @@ RULES = BASE + (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 )
+#: Matches whose places are added up together; each costs a copy of the block's earlier ones, not of the text's.
+BLOCK = 128
 #: Spelled-out alternatives of one stretch of a pattern; more count as unknown.
 ALTERNATIVES = 64
 
@@ -109,7 +111,7 @@ def spans(text: Column, rule: Rule) -> Column:
     pattern = F.lit(rule.pattern)
     whole, part = F.regexp_extract_all(text, pattern, F.lit(0)), F.regexp_extract_all(text, pattern, F.lit(rule.group))
     parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), whole.alias("whole"), part.alias("part"))
-    none = F.struct(F.lit(0).alias("at"), F.expr("cast(array() AS array<struct<start: int, end: int>>)").alias("found"))
+    no_spans = F.expr("cast(array() AS array<struct<start: int, end: int>>)")
 
     def step(done: Column, x: Column) -> Column:
         start = done["at"] + F.length(x["gap"])
@@ -118,7 +120,16 @@ def spans(text: Column, rule: Rule) -> Column:
         found = F.when(F.length(x["part"]) >= rule.least, F.concat(done["found"], here)).otherwise(done["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    return F.aggregate(parts, none, step, lambda done: done["found"])
+    def block(done: Column, xs: Column) -> Column:
+        within = F.aggregate(xs, F.struct(done["at"].alias("at"), no_spans.alias("found")), step)
+        # an array of one, so that ``within`` is worked out once for both fields
+        return F.transform(F.array(within), lambda w: F.struct(w["at"].alias("at"), F.concat(done["found"], F.array(w["found"])).alias("found")))[0]
+
+    def blocks(parts: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK)), lambda i: F.slice(parts, i, BLOCK))
+
+    none = F.struct(F.lit(0).alias("at"), F.array(no_spans).alias("found"))
+    return F.transform(F.array(parts), lambda p: F.aggregate(blocks(p), none, block, lambda done: F.flatten(done["found"])))[0]
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:

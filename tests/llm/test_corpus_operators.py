@@ -173,6 +173,14 @@ def test_secrets(spark):
         assert [tuple(x) for x in r["found"]] == sorted(expected)
 
 
+def test_places_of_many_secrets_in_one_text(spark):
+    # made-up credentials, more than are added up together
+    text = "".join(f"é token={'x' * (n % 9)}{n} " for n in range(5000))
+    found = find_secrets(frame(spark, [(1, text, None, None, None, None, None, None)])).first()["found"]
+    expected = [(m.start(), m.end()) for m in re.finditer(BASE[0].pattern, text) if len(m[2]) >= 6]
+    assert [(x["start"], x["end"]) for x in found] == expected and len(expected) > 2000
+
+
 def test_trigram_queries():
     assert trigram_query("ab?cde") == [{frozenset({"abc", "bcd", "cde"}), frozenset({"acd", "cde"})}]
     assert trigram_query("[0-9a-f]{24,}") == [] == trigram_query("ab.cd")

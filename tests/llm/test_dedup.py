@@ -10,7 +10,7 @@ from odd_rows import corpus, frame, lowered
 
 from marketlens.llm.components import components
 from marketlens.llm.exact_dedup import mark_copies, without_copies
-from marketlens.llm.line_dedup import without_common_lines
+from marketlens.llm.line_dedup import LineRuns, without_common_lines
 from marketlens.llm.simhash import BKForest, near_copies, near_links, without_near_copies
 
 SPACES = b" \t\n\v\f\r"
@@ -113,6 +113,22 @@ def test_shared_lines(spark):
         assert (r["text"], r["n_lines"], r["n_dropped"]) == (b"\n".join(stay).decode(), len(lines[r["doc_id"]]), len(lines[r["doc_id"]]) - len(stay))
 
 
+def test_batches_meet_line_runs_without_moving_them(spark):
+    """Five batches: each merges with the runs where they lie, and lines settled by one run are not counted again."""
+    runs, total = LineRuns(spark, min_documents=10), Counter()
+    for batch in range(5):
+        keys = [f"{k}".encode() for k in range(40) for _ in range((k * (batch + 1)) % 13)]
+        frame = spark.createDataFrame([(k,) for k in keys], "key binary")
+        plan = runs.unsettled(frame)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == sum(map(len, runs.levels)) and plan.count("Exchange") == 1
+        total.update(keys)
+        runs.add(frame)
+    assert [len(level) for level in runs.levels] == [2, 1]
+    assert {bytes(r["key"]) for r in runs.common().collect()} == {k for k, n in total.items() if n >= 10}
+    runs.close()
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("line_run")]
+
+
 @pytest.mark.parametrize("step", [mark_copies, without_copies, near_copies, without_near_copies, without_common_lines])
 def test_empty_table(spark, step):
     assert step(frame(spark, [])).count() == 0
