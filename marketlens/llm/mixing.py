@@ -94,15 +94,16 @@ def _slots(targets: DataFrame, block_words: int, shard_slots: int, seed: int) ->
     run = 10_000
     # a short row grows into many slots, so their number sets the tasks and not the bytes shuffled
     tasks = 1 + int((targets.agg(F.sum("target")).first()[0] or 0) // (block_words * TASK_SLOTS))
-    trials = (plan.select("source_no", "slots", "shards", F.explode(F.expr(f"sequence(0, (slots - 1) div {run})")).alias("run"))
+    # rows carry their source's plan: joined afterwards, all slots would look small enough to broadcast
+    of_source = ["source_no", "passes", "rest", "full", "blocks"]
+    trials = (plan.select(*of_source, "slots", "shards", F.explode(F.expr(f"sequence(0, (slots - 1) div {run})")).alias("run"))
               .repartition(tasks, "source_no", "run")
-              .select("source_no", "shards", F.explode(F.expr(f"sequence(run * {run}, least(slots, (run + 1) * {run}) - 1)")).alias("trial")))
-    draws = (trials.groupBy("source_no", F.pmod(F.xxhash64(F.lit(seed), "source_no", "trial"), "shards").alias("shard"))
+              .select(*of_source, "shards", F.explode(F.expr(f"sequence(run * {run}, least(slots, (run + 1) * {run}) - 1)")).alias("trial")))
+    draws = (trials.groupBy(*of_source, F.pmod(F.xxhash64(F.lit(seed), "source_no", "trial"), "shards").alias("shard"))
              .agg(F.count("*").alias("n")))
     start = F.sum("n").over(W.partitionBy("source_no").orderBy("shard")) - F.col("n")
     slots = (draws.withColumn("start", start).repartition(tasks, "source_no", "shard")
-             .select("source_no", "shard", F.explode(F.expr("sequence(start, start + n - 1)")).alias("slot"))
-             .join(plan.select("source_no", "passes", "rest", "full", "blocks"), "source_no")
+             .select(*of_source, "shard", F.explode(F.expr("sequence(start, start + n - 1)")).alias("slot"))
              .withColumn("pass", F.expr("slot div blocks")).withColumn("i", F.col("slot") % F.col("blocks")))
     block = F.when(F.col("i") < F.col("full"), permuted(F.col("i"), F.col("full"), F.lit(seed), F.col("source_no"), F.col("pass")))
     return slots.select("source_no", "shard", "slot", "pass", F.coalesce(block, F.col("full")).alias("block"),
@@ -128,7 +129,8 @@ def mix_layout(sized: DataFrame, targets: DataFrame, block_words: int = 256, sha
               .withColumn("from", F.greatest(F.col("offset"), F.col("block") * block_words))
               .withColumn("to", F.least(F.col("offset") + F.col("size"), (F.col("block") + 1) * block_words)))
     start_of_block = F.col("block") * block_words
-    return (pieces.join(_slots(targets, block_words, shard_slots, seed), ["source_no", "block"])
+    # both sides grow with the corpus, though the few rows that slots come from suggest a broadcast
+    return (pieces.join(_slots(targets, block_words, shard_slots, seed).hint("merge"), ["source_no", "block"])
             .withColumn("n", F.least(F.col("to"), start_of_block + F.col("takes")) - F.col("from")).where("n > 0")
             .select("shard", "source_no", "slot", "pass", "doc_id", "copy", "size", (F.col("from") - F.col("offset")).alias("at"), "n"))
 

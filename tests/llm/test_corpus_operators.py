@@ -18,7 +18,7 @@ from marketlens.llm.scoring import score_documents
 from marketlens.llm.secrets import BASE, find_secrets, trigram_query
 from marketlens.llm.sharding import into_shards
 from marketlens.llm.warc import read_archives, write_archives
-from marketlens.session import run_dir
+from marketlens.session import materialize, run_dir
 
 
 def _words(text):
@@ -61,6 +61,16 @@ def test_mix_takes_what_targets_ask(spark):
     assert sorted(layout.collect()) == sorted(mix_layout(sized, targets, block_words=16, shard_slots=8).collect())
 
 
+def test_slots_are_not_broadcast(spark):
+    sized = sized_documents(frame(spark, corpus()))
+    layout = mix_layout(sized, materialize(source_targets(sized), "mix_targets"))
+    plan, depths = layout._jdf.queryExecution().executedPlan().toString().splitlines(), []
+    for line in plan:
+        depth = len(re.match(r"[ :+-]*", line)[0])
+        depths = [d for d in depths if d < depth] + [depth] * ("BroadcastExchange" in line)
+        assert not (depths and "Generate explode" in line), "all slots or pieces would pass through the driver"
+
+
 def test_mixed_documents_hold_the_words_taken(spark):
     rows = corpus()
     docs = frame(spark, rows)
