@@ -5,6 +5,8 @@ import pandas as pd
 
 from marketlens.operators.booster import BoostParams, fit, log_loss, predict_margin, sigmoid
 from marketlens.operators.model import score, train_models
+from marketlens.plans.model import model_inputs
+from marketlens.schemas import FEATURES
 
 
 def _data(n, seed):
@@ -73,3 +75,16 @@ def test_scoring_uses_the_depth_of_the_model(spark):
     params = BoostParams(max_depth=3)
     scored = score(df.select("symbol", "market", "ts", "scaled"), train_models(df, params)).orderBy("ts").toPandas()
     assert np.allclose(scored["proba"].to_numpy(), sigmoid(fit(x, y, params)[4]), rtol=1e-9)
+
+
+def test_only_training_rows_are_shuffled_whole(spark):
+    rng = np.random.default_rng(4)
+    rows = [(s, "spot", pd.Timestamp("2026-01-01") + i * pd.Timedelta(minutes=15), 101.0 + i % 7, 100.0, *rng.normal(size=len(FEATURES) - 1).tolist(), i % 24)
+            for s, n in (("LONG", 120), ("SHORT", 50)) for i in range(n)]
+    names = ["symbol", "market", "ts", "high", "close", *FEATURES]
+    inputs = model_inputs(spark.createDataFrame(pd.DataFrame(rows, columns=names)))
+    newest = inputs.where("role = 'score'").collect()
+    assert [(r["symbol"], r["ts"]) for r in newest] == [("LONG", rows[119][2])]
+    assert inputs.where("role = 'train'").count() == 116
+    # once for the training rows and once for their statistics, which are the same exchange when run
+    assert inputs._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
