@@ -9,7 +9,9 @@ documents leave after the first digit, before their text has moved at all.
 
 Counts per digit are combined before the shuffle, and documents are matched to
 their group by a join, whose large keys adaptive execution can split, so a
-group that holds a third of all rows is never gathered in one task.
+group that holds a third of all rows is never gathered in one task.  Before that
+join, a bitmap of the groups' hashed keys lets only their likely members pass, so
+that texts without a copy stay where they are.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from pyspark.sql import types as T
 from marketlens.llm.text import ascii_lower, with_row
 from marketlens.session import materialize
 
+#: Bits of the map of group keys.  Its size is bounded, so every task can hold it.
+SLOTS = 1 << 24
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -34,6 +38,14 @@ def lower_sha256(text: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256((x.as_py() or "").encode().lower()).hexdigest() for x in text], pa.string())
 
 
+def _likely_members(rows: DataFrame, groups: DataFrame, key: list[str]) -> DataFrame:
+    """``rows`` without most of those whose key is in no group; none that is in one is lost."""
+    slot = F.pmod(F.xxhash64(*key), F.lit(SLOTS))
+    word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+    words = groups.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.withColumn("word", word).join(F.broadcast(words), "word").where(F.col("bits").bitwiseAND(bit) != 0).drop("word", "bits")
+
+
 def equal_texts(docs: DataFrame, first: int = 64, growth: int = 16) -> DataFrame:
     """Members of every group of two or more equal texts.
 
@@ -49,7 +61,7 @@ def equal_texts(docs: DataFrame, first: int = 64, growth: int = 16) -> DataFrame
     while True:
         groups = rows.groupBy(*key).agg(F.count("*").alias("group_size"), F.max("doc_id").alias("keep_id")).where("group_size > 1")
         groups = materialize(groups.withColumn("group", F.monotonically_increasing_id()), "radix_groups")
-        members = rows.join(groups, key)
+        members = (_likely_members(rows, groups, key) if width == first else rows).join(groups, key)
         if width == first:
             members = members.withColumns({"text_sha256": lower_sha256("text"), "bytes": ascii_lower("text").cast("binary")})
         equal = members.where(F.col("left") <= width).select("doc_id", "text_sha256", "keep_id", "group_size")

@@ -9,7 +9,7 @@ import xxhash
 from odd_rows import corpus, frame, lowered
 
 from marketlens.llm.components import components
-from marketlens.llm.exact_dedup import mark_copies, without_copies
+from marketlens.llm.exact_dedup import _likely_members, mark_copies, without_copies
 from marketlens.llm.line_dedup import LineRuns, without_common_lines
 from marketlens.llm.simhash import BKForest, near_copies, near_links, without_near_copies
 
@@ -38,6 +38,12 @@ def test_repeated_and_nameless_rows_keep_one(spark):
     assert sorted((r["doc_id"], r["text"]) for r in without_copies(frame(spark, rows)).collect()) == [(1, "x"), (1, "y")]
 
 
+def test_rows_without_a_group_stay_out_of_the_join(spark):
+    rows = spark.range(20000).selectExpr("id AS a", "cast(concat('text ', id) AS binary) AS b")
+    passed = {r["a"] for r in _likely_members(rows, rows.where("a % 100 = 0"), ["a", "b"]).collect()}
+    assert passed >= set(range(0, 20000, 100)) and len(passed) < 220
+
+
 def _fingerprint(text, words=3):
     parts = lowered(text).split()
     if not parts:
