@@ -14,11 +14,13 @@ LOAD_MIN_BARS = 100
 ANALYSE_MIN_BARS = 200
 DAY_BARS = 96
 MIN_DAY_VOLUME = 5_000_000.0
+#: Rows that one task sorts where their number is known beforehand.
+PART_ROWS = 250_000
 
 
-def by_series(frame: DataFrame, keys: list[str] = SERIES) -> DataFrame:
+def by_series(frame: DataFrame, keys: list[str] = SERIES, rows: int = 0) -> DataFrame:
     """Hash-partition ``frame`` by series into ``spark.sql.shuffle.partitions``
-    parts.
+    parts, or more if it has so many ``rows`` that a part would pass ``PART_ROWS``.
 
     This is the one exchange a chain of series windows and grouped pandas
     passes needs; every later operator keyed by the series reuses it.  The
@@ -27,7 +29,7 @@ def by_series(frame: DataFrame, keys: list[str] = SERIES) -> DataFrame:
     CPU-heavy per-series work (recursions, model fits) to a few tasks.
     """
     n = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(n, *keys)
+    return frame.repartition(max(n, -(-rows // PART_ROWS)), *keys)
 
 
 def by_time(keys: list[str] = SERIES) -> Window:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.bars import by_series
 from marketlens.operators.levels import last_levels, levels_asof, near_any
 from marketlens.operators.profile import point_of_control, rolling_point_of_control, volume_profile
 from marketlens.operators.snapshot import latest_snapshot_frame
 from marketlens.plans.candles import RECENT_CANDLES_SQL
-from marketlens.plans.common import bars, lookback_bars
-from marketlens.sources.klines import POSITIONED_BARS_SQL
+from marketlens.plans.common import bars, lookback_bars, table
+from marketlens.sources.klines import POSITIONED_BARS_SQL, clean_bars
 
 SERIES = ["symbol", "market"]
 
@@ -26,8 +27,12 @@ def resistance_levels_by_series(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def levels_asof_by_bar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Levels known at every bar (a pivot counts once the bar after it exists)."""
-    return levels_asof(bars(spark, data_dir)).select("symbol", "market", "ts", "supports", "resistances")
+    """Levels known at every bar (a pivot counts once the bar after it exists).
+
+    Rows with their levels are wide, and each task sorts its own: a larger feed gets more tasks, not larger ones."""
+    feed = table(spark, data_dir, "klines")
+    spread = by_series(clean_bars(feed).select(*SERIES, "ts", "low", "high"), rows=feed.count())
+    return levels_asof(spread).select(*SERIES, "ts", "supports", "resistances")
 
 
 def near_level_by_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,3 +57,13 @@ def test_series_are_independent(spark, sf001):
     assert len(a) == len(b) > 0
     for x, y in zip(a, b):
         assert x.asDict() == y.asDict()
+
+
+def test_a_larger_feed_gets_more_tasks_for_its_levels(spark, sf001, monkeypatch):
+    from marketlens.operators import bars
+
+    rows = spark.read.parquet(f"{sf001}/klines.parquet").count()
+    monkeypatch.setattr(bars, "PART_ROWS", rows // 10)
+    job = levels.levels_asof_by_bar(spark, sf001)
+    assert plan_of(job).count("Exchange hashpartitioning") == 2
+    assert job.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
