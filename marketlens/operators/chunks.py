@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.functions.time import epoch_day
+from marketlens.operators.bars import by_series
 from marketlens.operators.indicators import DEFAULT, SERIES, Lengths
 from marketlens.operators.resumable import BARS, SMOOTHED, STATE, continued_panel, smoothed, tail_bars
 from marketlens.schemas import INDICATORS
@@ -61,12 +62,12 @@ def with_lead(bars: DataFrame, days: int = DAYS, n: Lengths = DEFAULT) -> DataFr
         return pd.DataFrame(rows, columns=[*CHUNK, "position", *BARS])
 
     types = [bars.schema[c] for c in CHUNK] + [T.StructField("position", T.LongType())] + [bars.schema[c] for c in BARS]
-    lead = ends.groupBy(*SERIES).applyInPandas(before, T.StructType(types))
+    lead = by_series(ends).groupBy(*SERIES).applyInPandas(before, T.StructType(types))
     return bars.withColumn("position", F.lit(None).cast("long")).unionByName(lead)
 
 
 def _maps(names: list[str], n: Lengths):
-    """Per chunk, decay and shift of each smoothed value over the chunk; its start is in the columns of ``SMOOTHED``."""
+    """Per chunk, decay and shift of each smoothed value over the chunk; the starts that are known already are columns."""
     alphas = _alphas(n)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -75,7 +76,7 @@ def _maps(names: list[str], n: Lengths):
         begins = known == 0 or pdf["position"].iloc[known - 1] == known - 1
         at = 0 if begins else known - 1
         high, low, close, volume = (pdf[c].to_numpy(dtype=float)[at:] for c in ("high", "low", "close", "volume"))
-        start = {} if begins else {c: 0.0 if c in names else float(pdf[c].iloc[0]) for c in SMOOTHED}
+        start = {} if begins else {c: float(pdf[c].iloc[0]) if c in pdf else 0.0 for c in SMOOTHED}
         found = smoothed(high, low, close, n, start)
         flow = np.where(np.diff(close, prepend=close[:1]) < 0, -volume, volume)
         found["s_obv"] = np.cumsum(flow if begins else np.concatenate(([0.0], flow[1:])))
@@ -104,17 +105,20 @@ def _starts(names: list[str]):
 
 
 def _scanned(framed: DataFrame, names: list[str], n: Lengths) -> DataFrame:
+    """Each chunk's starts of ``names``; further starts that ``framed`` has are taken as they are.
+
+    The series are dealt out to all tasks: their few short rows would otherwise end up in one."""
     key = [framed.schema[c] for c in CHUNK]
     maps = framed.groupBy(*CHUNK).applyInPandas(_maps(names, n), T.StructType([*key, *_fields(names, "decay_"), *_fields(names, "shift_")]))
-    return materialize(maps.groupBy(*SERIES).applyInPandas(_starts(names), T.StructType([*key, *_fields(names)])), "chunk_starts")
+    return materialize(by_series(maps).groupBy(*SERIES).applyInPandas(_starts(names), T.StructType([*key, *_fields(names)])), "chunk_starts")
 
 
 def chunked_panel(bars: DataFrame, days: int = DAYS, n: Lengths = DEFAULT) -> DataFrame:
     """What ``indicator_panel`` returns, for series of any length: chunks of ``days`` days are computed side by side."""
     framed = materialize(with_lead(bars, days, n), "chunked_bars")
-    blank = [F.lit(0.0).alias(c) for c in SMOOTHED]
-    starts = _scanned(framed.select("*", *blank), FIRST, n)
-    last = _scanned(framed.join(starts, CHUNK).withColumn("s_adx", F.lit(0.0)), ["s_adx"], n)
+    prices = framed.select(*CHUNK, "ts", "high", "low", "close", "volume", "position")
+    starts = _scanned(prices, FIRST, n)
+    last = _scanned(prices.join(starts, CHUNK), ["s_adx"], n)
     panel = continued_panel(framed.join(starts.join(last, CHUNK), CHUNK).select(*CHUNK, *BARS, *STATE), n, CHUNK)
     own = F.floor(epoch_day("ts") / days) == F.col("chunk")
     return panel.where(own).select(*SERIES, *BARS, *INDICATORS, "hour")

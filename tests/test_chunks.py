@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens.operators.chunks import chunked_panel, with_lead
-from marketlens.operators.indicators import indicator_panel
+from marketlens.operators.chunks import FIRST, _scanned, chunked_panel, with_lead
+from marketlens.operators.indicators import DEFAULT, indicator_panel
 from marketlens.operators.resumable import tail_bars
 from marketlens.schemas import INDICATORS
 from marketlens.sources.klines import clean_bars
@@ -34,5 +34,11 @@ def test_a_chunk_has_the_bars_before_it_and_no_more(spark, sf001):
     assert max(r.n for r in sizes) <= 3 * 96 + tail_bars()
 
 
+def test_several_tasks_put_the_chunks_of_different_series_in_order(spark, sf001):
+    bars = clean_bars(read_table(spark, sf001, "klines"))
+    starts = _scanned(with_lead(bars, days=10), FIRST, DEFAULT)
+    assert len(starts.inputFiles()) > 1  # one file per task that had series
+
+
 def test_no_bars(spark, sf001):
     assert chunked_panel(clean_bars(read_table(spark, sf001, "klines")).where("false")).count() == 0
