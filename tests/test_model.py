@@ -1,8 +1,13 @@
 """The per-series booster: determinism, falling loss, one class, a planted pattern, SQL scoring."""
 
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pandas as pd
 
+import marketlens
 from marketlens.operators.booster import BoostParams, fit, log_loss, predict_margin, sigmoid
 from marketlens.operators.model import score, train_models
 from marketlens.plans.model import model_inputs
@@ -67,6 +72,23 @@ def test_every_distinct_value_can_split():
     assert feat[0] == 0 and thr[0] == 1236.5
 
 
+def test_a_fit_reuses_its_memory():
+    """A process of its own, since earlier tests may have changed how this one keeps memory."""
+    code = """
+import resource
+import numpy as np
+from marketlens.operators.booster import BoostParams, fit
+x = np.random.default_rng(6).normal(size=(2800, 15))
+y = (x[:, 2] > x[:, 9] + 1).astype(float)
+before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+fit(x, y, BoostParams(rounds=20))
+print(resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before)
+"""
+    root = os.path.dirname(os.path.dirname(marketlens.__file__))
+    found = subprocess.run([sys.executable, "-c", code], cwd=root, capture_output=True, text=True, check=True)
+    assert int(found.stdout) < 10_000
+
+
 def test_scoring_uses_the_depth_of_the_model(spark):
     x, y = _data(200, 5)
     rows = [("AAA/USDT", "spot", (pd.Timestamp("2026-02-01") + pd.Timedelta(minutes=15 * i)).to_pydatetime(), "train",
